@@ -1,0 +1,78 @@
+"""Keeping the fastest trips of each calendar hour up to date from a trip stream.
+
+Rows may arrive late by any amount and a later copy of a trip may replace
+the kept copy (and so change whether the trip is valid), so no watermark
+can finalise an hour. Each micro-batch is instead folded into the lake's
+kept trips: only the pickup dates the batch touches are re-deduplicated and
+their hourly winners recomputed and replaced, in one commit that also
+records the batch id. A batch replayed after a restart finds its id
+already committed and is skipped; a batch that stopped before committing
+left nothing visible and runs again.
+"""
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from ridelake.operators.cleaning import kept_trips
+from ridelake.plans import insights
+from ridelake.plans.pipeline import CLEAN, KEPT, SPEED_WINNERS, merge_new_rows
+from ridelake.schemas import CLEAN_COLUMNS, RAW_WITH_SOURCE_SCHEMA
+from ridelake.sources.lake import Change, Lake
+
+BATCH_META = "top_speed_stream_batch"
+
+
+def prepare_lake(lake: Lake, years) -> None:
+    """Create empty kept, clean and winner tables if the lake has none yet."""
+    if lake.has_table(KEPT):
+        return
+    spark = lake.spark
+    empty_raw = spark.createDataFrame([], RAW_WITH_SOURCE_SCHEMA)
+    kept = kept_trips(empty_raw, years)
+    clean = kept.select(*CLEAN_COLUMNS)
+    winners = insights.top_speed_trips(clean, years)
+    lake.commit(
+        {
+            KEPT: Change("replace", [], kept.schema),
+            CLEAN: Change("replace", [], clean.schema),
+            SPEED_WINNERS: Change("replace", [], winners.schema),
+        }
+    )
+
+
+def fold_batch(lake: Lake, years):
+    """The ``foreachBatch`` function: fold one micro-batch into the lake once."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= lake.refresh().meta.get(BATCH_META, -1):
+            return
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge_new_rows(lake, rows, years, {BATCH_META: batch_id}, winners=True)
+        finally:
+            rows.unpersist()
+
+    return run
+
+
+def start_hourly_top_speed(trips: DataFrame, lake: Lake, years, checkpoint_path: str,
+                           available_now: bool = True, processing_time: str | None = None
+                           ) -> StreamingQuery:
+    """Start maintaining ``speed_winners`` in ``lake`` from a stream of raw trips."""
+    prepare_lake(lake, years)
+    writer = (
+        trips.writeStream.foreachBatch(fold_batch(lake, years))
+        .option("checkpointLocation", checkpoint_path)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def current_winners(lake: Lake) -> DataFrame:
+    """The hourly speed winners as of the last committed batch."""
+    lake.refresh()
+    return lake.read(SPEED_WINNERS)
