@@ -79,7 +79,7 @@ def bootstrap_lake(spark: SparkSession, root: str, data_dir: str) -> Lake:
     Raw rows of files that the landing log never marks 'complete' were left
     by stopped landings; they are hidden, so those files land again whole.
     """
-    lake = Lake(spark, root)
+    lake = Lake(spark, root, new=True)
     log = read_table(spark, data_dir, "landed_files")
     raw = read_table(spark, data_dir, "trip_records")
     complete = log.where(F.col("status") == "complete").select(F.col("file_name").alias("source_file"))
@@ -161,17 +161,24 @@ def _append(lake: Lake, name: str, df: DataFrame) -> Change:
 # ------------------------------------------------------------------- cleaning
 
 
+def _clean_view(segments, schema, mode="replace", keys=()) -> Change:
+    """Clean trips as the valid rows of the kept-trip segments (no second copy)."""
+    return Change(mode, segments, schema, keys=list(keys), where="is_valid", columns=CLEAN_COLUMNS)
+
+
 def rebuild_clean_trips(lake: Lake, years, key_mode: str = "columns") -> None:
-    """Recompute kept and clean trips from all raw trips and publish both."""
+    """Recompute kept (and so clean) trips from all raw trips and publish them.
+
+    Kept trips are stored per pickup date; clean trips are the valid rows of
+    the same segments.
+    """
     raw_segments = lake.segments(RAW)
     kept = kept_trips(lake.read(RAW), years, key_mode)
     kept_change = lake.write(KEPT, kept, key_column="trip_date")
-    kept_back = read_segments(lake.spark, kept_change.segments, kept.schema)
-    clean_change = lake.write(CLEAN, kept_back.where("is_valid").select(*CLEAN_COLUMNS), "trip_date")
     lake.commit(
         {
             KEPT: Change("replace", kept_change.segments, kept.schema),
-            CLEAN: Change("replace", clean_change.segments, clean_change.schema),
+            CLEAN: _clean_view(kept_change.segments, kept.schema),
         },
         {"clean_raw_segments": [s["path"] for s in raw_segments], "clean_years": list(years)},
     )
@@ -219,15 +226,13 @@ def merge_new_rows(lake: Lake, new_rows: DataFrame, years, meta: dict | None = N
         kept_change = lake.write(KEPT, merged, key_column="trip_date")
     finally:
         new_kept.unpersist()
-    kept_back = read_segments(spark, kept_change.segments, merged.schema)
-    clean_back = kept_back.where("is_valid").select(*CLEAN_COLUMNS)
-    clean_change = lake.write(CLEAN, clean_back, "trip_date")
     changes = {
         KEPT: Change("replace_keys", kept_change.segments, merged.schema, keys=dates),
-        CLEAN: Change("replace_keys", clean_change.segments, clean_back.schema, keys=dates),
+        CLEAN: _clean_view(kept_change.segments, merged.schema, "replace_keys", dates),
     }
     if winners:
-        fastest = insights.top_speed_trips(clean_back, years, materialized=True)
+        clean_back = read_segments(spark, kept_change.segments, merged.schema).where("is_valid")
+        fastest = insights.top_speed_trips(clean_back.select(*CLEAN_COLUMNS), years, materialized=True)
         win_change = lake.write(SPEED_WINNERS, fastest, "trip_date")
         changes[SPEED_WINNERS] = Change("replace_keys", win_change.segments, fastest.schema, keys=dates)
     lake.commit(changes, meta or {})

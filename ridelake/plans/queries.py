@@ -456,7 +456,7 @@ def resume_monthly_ingest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, d: str) -> DataFrame:
-    lake = Lake(spark, fresh_work_folder(spark, "clean"))
+    lake = Lake(spark, fresh_work_folder(spark, "clean"), new=True)
     lake.commit({J.RAW: J.external_table(spark, table_path(d, "trip_records"))})
     J.rebuild_clean_trips(lake, _years(spark, d))
     return lake.read(J.CLEAN)
@@ -501,7 +501,7 @@ def stream_feed_ingest(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_hourly_top_speed(spark: SparkSession, d: str) -> DataFrame:
     work = fresh_work_folder(spark, "speed-stream")
-    lake = Lake(spark, f"{work}/lake")
+    lake = Lake(spark, f"{work}/lake", new=True)
     trips = (
         spark.readStream.schema(RAW_WITH_SOURCE_SCHEMA)
         .option("pathGlobFilter", "trip_records.parquet")

@@ -54,6 +54,9 @@ class Change:
     schema: T.StructType | None = None
     # For "replace_keys": keys whose old segments go even if no new segment has them.
     keys: list[str] = field(default_factory=list)
+    # Makes the table a view over the segments: a row filter and output columns.
+    where: str | None = None
+    columns: list[str] | None = None
 
 
 @dataclass
@@ -66,10 +69,11 @@ class LakeState:
 class Lake:
     """Tables under ``root`` published atomically through a commit log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """Open the lake at ``root``; ``new=True`` states the folder has no commits yet."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._state: LakeState | None = None
+        self._state: LakeState | None = LakeState() if new else None
 
     # ------------------------------------------------------------ state
 
@@ -118,13 +122,23 @@ class Lake:
         return list(self.state.tables[name]["segments"])
 
     def read(self, name: str, keys=None) -> DataFrame:
-        """The table's current rows; with ``keys``, only segments of those keys."""
+        """The table's current rows; with ``keys``, only segments of those keys.
+
+        A table may be a view over stored segments: its entry then carries
+        the stored schema, a row filter and the columns to return.
+        """
+        entry = self.state.tables[name]
         schema = self.schema(name)
         segs = self.segments(name)
         if keys is not None:
             wanted = {str(k) for k in keys}
             segs = [s for s in segs if s.get("key") in wanted]
-        return read_segments(self.spark, segs, schema)
+        df = read_segments(self.spark, segs, schema)
+        if entry.get("where"):
+            df = df.where(entry["where"])
+        if entry.get("columns"):
+            df = df.select(*entry["columns"])
+        return df
 
     # ------------------------------------------------------------ write
 
@@ -158,8 +172,13 @@ class Lake:
         return Change("replace_keys", segs, df.schema)
 
     def commit(self, changes: dict[str, Change], meta: dict | None = None) -> LakeState:
-        """Publish all ``changes`` (and merged ``meta``) as one commit."""
-        current = self.refresh()
+        """Publish all ``changes`` (and merged ``meta``) as one commit.
+
+        The commit number follows the state this lake object last saw; if
+        another writer committed meanwhile, the commit folder exists and the
+        write fails instead of overwriting it.
+        """
+        current = self.state
         tables = json.loads(json.dumps(current.tables))
         for name, ch in changes.items():
             entry = tables.get(name)
@@ -169,6 +188,9 @@ class Lake:
                 entry = {"schema": ch.schema.json(), "segments": []}
             elif ch.schema is not None:
                 entry["schema"] = ch.schema.json()
+            if ch.where is not None:
+                entry["where"] = ch.where
+                entry["columns"] = list(ch.columns or [])
             if ch.mode == "replace":
                 entry["segments"] = list(ch.segments)
             elif ch.mode == "append":

@@ -30,12 +30,11 @@ def prepare_lake(lake: Lake, years) -> None:
     spark = lake.spark
     empty_raw = spark.createDataFrame([], RAW_WITH_SOURCE_SCHEMA)
     kept = kept_trips(empty_raw, years)
-    clean = kept.select(*CLEAN_COLUMNS)
-    winners = insights.top_speed_trips(clean, years)
+    winners = insights.top_speed_trips(kept.select(*CLEAN_COLUMNS), years)
     lake.commit(
         {
             KEPT: Change("replace", [], kept.schema),
-            CLEAN: Change("replace", [], clean.schema),
+            CLEAN: Change("replace", [], kept.schema, where="is_valid", columns=CLEAN_COLUMNS),
             SPEED_WINNERS: Change("replace", [], winners.schema),
         }
     )
