@@ -25,7 +25,13 @@ from ridelake.schemas import (
     LANDING_LOG_SCHEMA,
     RAW_COLUMNS,
     SPEED_HISTORY_COLUMNS,
+    SPEED_HISTORY_SCHEMA,
+    SPEED_STAGING_SCHEMA,
+    SPEED_SUMMARY_SCHEMA,
     TIP_HISTORY_COLUMNS,
+    TIP_HISTORY_SCHEMA,
+    TIP_STAGING_SCHEMA,
+    TIP_SUMMARY_SCHEMA,
 )
 from ridelake.sources import feeds
 from ridelake.sources.lake import Change, Lake, external_table, read_segments
@@ -110,6 +116,32 @@ def bootstrap_lake(spark: SparkSession, root: str, data_dir: str) -> Lake:
     return lake
 
 
+def create_lake(spark: SparkSession, root: str, raw: DataFrame | None = None,
+                landing_log: DataFrame | None = None) -> Lake:
+    """A new lake with empty serving tables, optionally seeded with raw trips and a log."""
+    lake = Lake(spark, root, new=True)
+    changes = {
+        RAW: Change("replace", [], LANDED_SCHEMA),
+        LOG: Change("replace", [], LANDING_LOG_SCHEMA),
+        QUARANTINE: Change("replace", [], QUARANTINE_SCHEMA),
+        TIP_STAGING: Change("replace", [], TIP_STAGING_SCHEMA),
+        SPEED_STAGING: Change("replace", [], SPEED_STAGING_SCHEMA),
+        TIP_SUMMARY: Change("replace", [], TIP_SUMMARY_SCHEMA),
+        SPEED_SUMMARY: Change("replace", [], SPEED_SUMMARY_SCHEMA),
+        TIP_HISTORY: Change("replace", [], TIP_HISTORY_SCHEMA),
+        SPEED_HISTORY: Change("replace", [], SPEED_HISTORY_SCHEMA),
+    }
+    lake.commit(changes)
+    seeds = {}
+    if raw is not None:
+        seeds[RAW] = append_change(lake, RAW, raw)
+    if landing_log is not None:
+        seeds[LOG] = append_change(lake, LOG, landing_log)
+    if seeds:
+        lake.commit(seeds)
+    return lake
+
+
 # -------------------------------------------------------------------- landing
 
 
@@ -128,13 +160,13 @@ def land_feeds(lake: Lake, lines: DataFrame, settings: JobSettings, run_ts=None)
     if not files:
         return []
     started = spark.createDataFrame([(f, when, "started", None) for f in files], LANDING_LOG_SCHEMA)
-    lake.commit({LOG: _append(lake, LOG, started)})
+    lake.commit({LOG: append_change(lake, LOG, started)})
 
     chosen = spark.createDataFrame([(f,) for f in files], "file_name string")
     parsed = feeds.parse_feed_lines(feeds.lines_to_land(lines, chosen))
     accepted = feeds.accepted_records(parsed)
-    raw_change = _append(lake, RAW, accepted)
-    quarantine_change = _append(lake, QUARANTINE, feeds.rejected_lines(parsed))
+    raw_change = append_change(lake, RAW, accepted)
+    quarantine_change = append_change(lake, QUARANTINE, feeds.rejected_lines(parsed))
     landed = read_segments(spark, raw_change.segments, LANDED_SCHEMA)
     counts = landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("line_count"))
     complete = chosen.join(counts, chosen.file_name == counts.source_file, "left").select(
@@ -144,18 +176,27 @@ def land_feeds(lake: Lake, lines: DataFrame, settings: JobSettings, run_ts=None)
         F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
     )
     lake.commit(
-        {RAW: raw_change, QUARANTINE: quarantine_change, LOG: _append(lake, LOG, complete)},
+        {RAW: raw_change, QUARANTINE: quarantine_change, LOG: append_change(lake, LOG, complete)},
         {"last_landing": files},
     )
     return files
 
 
-def _append(lake: Lake, name: str, df: DataFrame) -> Change:
-    """Write ``df`` as a new segment of table ``name`` (to be committed)."""
-    schema = lake.schema(name) if lake.has_table(name) else df.schema
-    ch = lake.write(name, df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]
-                                    if lake.has_table(name) else df.columns))
-    return Change("append", ch.segments, None)
+def append_change(lake: Lake, name: str, df: DataFrame) -> Change:
+    """Write ``df`` as a new segment of table ``name``, to be published by a commit.
+
+    Rows are shaped to the table's schema; columns the rows lack are NULL.
+    """
+    if lake.has_table(name):
+        schema = lake.schema(name)
+        df = df.select(
+            *[
+                (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in schema.fields
+            ]
+        )
+    ch = lake.write(name, df)
+    return Change("append", ch.segments, None if lake.has_table(name) else df.schema)
 
 
 # ------------------------------------------------------------------- cleaning
@@ -264,7 +305,7 @@ def stage_insight(lake: Lake, insight: DataFrame, kind: str, run_ts,
         staged, table = S.stage_speed_insight(insight, run_ts, source), SPEED_STAGING
     staged = staged.persist()
     try:
-        change = _append(lake, table, S.accepted_rows(staged))
+        change = append_change(lake, table, S.accepted_rows(staged))
         rejected_change = lake.write(f"{table}_rejected", S.rejected_rows(staged))
         lake.commit(
             {
@@ -295,7 +336,7 @@ def promote(lake: Lake, kind: str, run_ts) -> bool:
         return False
     summary = lake.read(summary_t)
     new_summary = lake.write(summary_t, P.upsert_summary(staging, summary, k, run_ts))
-    history = _append(lake, history_t, P.history_rows(staging, k, run_ts))
+    history = append_change(lake, history_t, P.history_rows(staging, k, run_ts))
     flagged = lake.write(staging_t, P.mark_processed(staging))
     lake.commit({summary_t: new_summary, history_t: history, staging_t: flagged})
     return True

@@ -330,7 +330,7 @@ def _append_details(spark, d, kind):
     k = P.TIP if kind == "tip" else P.SPEED
     lake = _lake(spark, d, f"details-{kind}")
     staging_t, history_t = (J.TIP_STAGING, J.TIP_HISTORY) if kind == "tip" else (J.SPEED_STAGING, J.SPEED_HISTORY)
-    change = J._append(lake, history_t, P.history_rows(lake.read(staging_t), k, QUERY_RUN_TS))
+    change = J.append_change(lake, history_t, P.history_rows(lake.read(staging_t), k, QUERY_RUN_TS))
     lake.commit({history_t: change})
     return lake.read(history_t)
 

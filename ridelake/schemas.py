@@ -127,3 +127,34 @@ LANDING_LOG_SCHEMA = T.StructType(
 PROMOTION_SOURCE = "sp_LoadFromStagingToDbo"
 # Default LastUpdatedBy of rows exported to staging.
 EXPORT_SOURCE = "insight_export"
+
+
+def _struct(columns, types):
+    return T.StructType([T.StructField(c, types[c], True) for c in columns])
+
+
+COLUMN_TYPES = {
+    **RAW_TYPES,
+    "trip_date": T.DateType(),
+    "trip_year": T.IntegerType(),
+    "trip_quarter": T.IntegerType(),
+    "trip_month": T.IntegerType(),
+    "trip_day_of_month": T.IntegerType(),
+    "trip_hour_of_day": T.IntegerType(),
+    "tip_percentage": T.DoubleType(),
+    "trip_duration_in_hour": T.DoubleType(),
+    "trip_speed": T.DoubleType(),
+    "max_tip_pctg": T.DoubleType(),
+    "max_trip_speed": T.DoubleType(),
+    STATUS_COLUMN: T.StringType(),
+    "LastUpdatedBy": T.StringType(),
+    "LastUpdatedTime": T.TimestampNTZType(),
+    "TipPctgID": T.StringType(),
+    "TripSpeedID": T.StringType(),
+}
+TIP_STAGING_SCHEMA = _struct(TIP_STAGING_COLUMNS, COLUMN_TYPES)
+SPEED_STAGING_SCHEMA = _struct(SPEED_STAGING_COLUMNS, COLUMN_TYPES)
+TIP_SUMMARY_SCHEMA = _struct(TIP_SUMMARY_COLUMNS, COLUMN_TYPES)
+SPEED_SUMMARY_SCHEMA = _struct(SPEED_SUMMARY_COLUMNS, COLUMN_TYPES)
+TIP_HISTORY_SCHEMA = _struct(TIP_HISTORY_COLUMNS, COLUMN_TYPES)
+SPEED_HISTORY_SCHEMA = _struct(SPEED_HISTORY_COLUMNS, COLUMN_TYPES)
