@@ -51,7 +51,7 @@ SPEED_WINNERS = "speed_winners"
 
 QUARANTINE_SCHEMA = T.StructType(
     [
-        T.StructField("file_name", T.StringType()),
+        T.StructField("source_file", T.StringType()),
         T.StructField("line_number", T.LongType()),
         T.StructField("reason", T.StringType()),
     ]
@@ -164,9 +164,21 @@ def land_feeds(lake: Lake, lines: DataFrame, settings: JobSettings, run_ts=None)
 
     chosen = spark.createDataFrame([(f,) for f in files], "file_name string")
     parsed = feeds.parse_feed_lines(feeds.lines_to_land(lines, chosen))
-    accepted = feeds.accepted_records(parsed)
-    raw_change = append_change(lake, RAW, accepted)
-    quarantine_change = append_change(lake, QUARANTINE, feeds.rejected_lines(parsed))
+    # One pass over the lines writes records and rejected lines side by side,
+    # split by kind; the two halves become raw and quarantine segments.
+    landing = parsed.where(F.col("kind").isin("record", "rejected")).select(
+        *RAW_COLUMNS,
+        F.col("file_name").alias("source_file"),
+        "line_number",
+        "reason",
+        "kind",
+    )
+    written = lake.write(RAW, landing, key_column="kind", rebalance=False)
+    by_kind = {seg["key"]: seg for seg in written.segments}
+    raw_change = Change("append", [{"path": by_kind["record"]["path"]}] if "record" in by_kind else [])
+    quarantine_change = Change(
+        "append", [{"path": by_kind["rejected"]["path"]}] if "rejected" in by_kind else []
+    )
     landed = read_segments(spark, raw_change.segments, LANDED_SCHEMA)
     counts = landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("line_count"))
     complete = chosen.join(counts, chosen.file_name == counts.source_file, "left").select(

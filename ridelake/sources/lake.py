@@ -146,11 +146,15 @@ class Lake:
         """A fresh folder for new data of table ``name``."""
         return f"{self.root}/{name}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
-    def write(self, name: str, df: DataFrame, key_column: str | None = None) -> Change:
+    def write(self, name: str, df: DataFrame, key_column: str | None = None,
+              rebalance: bool = True) -> Change:
         """Write ``df`` to a fresh folder and describe it as segments (not yet published).
 
         With ``key_column`` the rows are split into one segment per value of
-        that column, so later commits can replace single keys.
+        that column, so later commits can replace single keys. ``rebalance``
+        shuffles rows by key first so each key lands in few files; leave it
+        off for keys with very few values, where every task writing its own
+        share is cheaper than a shuffle.
         """
         path = self.new_path(name)
         if key_column is None:
@@ -159,7 +163,9 @@ class Lake:
         # Rebalancing on the key keeps each key in few files, while adaptive
         # execution still splits a key too large for one task.
         out = df.withColumn(PARTITION_COLUMN, F.col(key_column).cast("string"))
-        out.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(path)
+        if rebalance:
+            out = out.hint("rebalance", PARTITION_COLUMN)
+        out.write.partitionBy(PARTITION_COLUMN).parquet(path)
         keys = sorted(
             {
                 part.split("=", 1)[1]
