@@ -91,17 +91,24 @@ def valid_trips(raw: DataFrame) -> DataFrame:
     return M.with_trip_metrics(raw).where(R.is_valid())
 
 
-def kept_trips(raw: DataFrame, years, key_mode: str = "columns") -> DataFrame:
+def kept_trips(raw: DataFrame, years, key_mode: str = "columns", checkpoint: bool = False) -> DataFrame:
     """Deduplicated trips of the listed years with calendar, metrics and ``is_valid``.
 
     This is the state from which clean trips are cut: every kept copy,
     valid or not, so that later copies can be merged in incrementally.
+    ``checkpoint=True`` materialises the year-filtered raw rows in the
+    shared checkpoint folder first; the filter is still pushed to the scan.
     """
-    kept = dedup_trips(filter_years(raw, years), key_mode)
+    selected = filter_years(raw, years)
+    if checkpoint:
+        from ridelake.session import cut_lineage
+
+        selected = cut_lineage(selected)
+    kept = dedup_trips(selected, key_mode)
     derived = M.with_trip_metrics(with_calendar(kept))
     return derived.select(*CLEAN_COLUMNS, R.is_valid().alias("is_valid"))
 
 
-def clean_trips(raw: DataFrame, years, key_mode: str = "columns") -> DataFrame:
+def clean_trips(raw: DataFrame, years, key_mode: str = "columns", checkpoint: bool = False) -> DataFrame:
     """Deduplicated, validated trips of the listed years (27 columns)."""
-    return kept_trips(raw, years, key_mode).where("is_valid").select(*CLEAN_COLUMNS)
+    return kept_trips(raw, years, key_mode, checkpoint).where("is_valid").select(*CLEAN_COLUMNS)

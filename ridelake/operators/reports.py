@@ -109,3 +109,19 @@ def approx_distinct_trips_by_month(raw: DataFrame, rsd: float = DISTINCT_TRIPS_R
             F.approx_count_distinct(trip, rsd).cast("double").alias("approx_trips"),
         )
     )
+
+
+def rejected_lines_by_file(lines: DataFrame) -> DataFrame:
+    """Per feed file and rejection reason: how many lines were refused.
+
+    A monitoring view of the landing quarantine, computed straight from the
+    delivered lines with the landing parser.
+    """
+    from ridelake.sources.feeds import classify_feed_lines
+
+    return (
+        classify_feed_lines(lines)
+        .where(F.col("kind") == F.lit("rejected"))
+        .groupBy("file_name", "reason")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )

@@ -249,6 +249,10 @@ def late_rows_by_file(spark: SparkSession, d: str) -> DataFrame:
     return reports.late_rows_by_file(_raw(spark, d))
 
 
+def rejected_lines_by_file(spark: SparkSession, d: str) -> DataFrame:
+    return reports.rejected_lines_by_file(read_table(spark, d, "feed_lines"))
+
+
 def approx_distinct_trips_by_month(spark: SparkSession, d: str) -> DataFrame:
     return reports.approx_distinct_trips_by_month(_raw(spark, d))
 

@@ -46,3 +46,12 @@ def local_session(app_name: str = "ridelake", cores: int | str = "*", shuffle_pa
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Reliable checkpoints survive lost executors, unlike local checkpoints.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -33,6 +33,19 @@ class JobSettings:
     speed_staging_table: str
 
 
+def read_manifest_json(spark, path: str) -> DataFrame:
+    """Read a manifest written as (multi-line) JSON, single quotes allowed.
+
+    Each configuration is one JSON object with the manifest fields;
+    ``month_identifier_lst`` and ``var_trip_year_lst`` are arrays.
+    """
+    return (
+        spark.read.option("multiLine", True)
+        .option("allowSingleQuotes", True)
+        .json(path)
+    )
+
+
 def read_job_manifest(manifest: DataFrame, manifest_name: str) -> DataFrame:
     """One row per listed month of the named configuration.
 

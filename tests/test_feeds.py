@@ -107,3 +107,18 @@ def test_files_to_land(spark):
     got = {r["file_name"]: r["reason"] for r in
            feeds.files_to_land(lines, log, "trips_2020-", ["01", "02", "03", "04", "05", "06"]).collect()}
     assert got == {"trips_2020-02-0001.csv": "restart", "trips_2020-03-0001.csv": "new"}
+
+
+def test_rejected_lines_by_file(spark, data_root):
+    from collections import Counter
+
+    from ridelake.operators.reports import rejected_lines_by_file
+
+    lines = read_table(spark, f"{data_root}/odd", "feed_lines")
+    want = Counter()
+    for r in lines.collect():
+        kind, reason = brute_classify(r["line"])
+        if kind == "rejected":
+            want[(r["file_name"], reason)] += 1
+    got = {(r["file_name"], r["reason"]): r["lines"] for r in rejected_lines_by_file(lines).collect()}
+    assert got == dict(want)
