@@ -6,19 +6,21 @@ from ridelake.operators.topk import attach_group_max, hour_bound, quarter_bound,
 from ridelake.schemas import SPEED_GROUP, TIP_GROUP
 
 
-def top_tip_trips(clean: DataFrame, years=None, materialized: bool = False) -> DataFrame:
+def top_tip_trips(clean: DataFrame, years=None, materialized: bool = True) -> DataFrame:
     """Clean trips at their quarter's highest tip percentage, ties included.
 
-    ``materialized`` says ``clean`` is a stored table, cheap to scan twice:
-    the maxima are then aggregated and broadcast back (the number of
-    quarters is bounded by the listed years). Otherwise a single pass ranks
-    within quarters with a partial limit before the shuffle.
+    With ``years`` the number of quarters is bounded, so the maxima are
+    hash-aggregated and broadcast back: no row is shuffled for the insight,
+    however many trips tie at a maximum. On a lazy pipeline adaptive
+    execution reuses the deduplication shuffle for both sides. Without
+    ``years`` (or with ``materialized=False``) a single pass ranks within
+    quarters with a partial limit before the shuffle.
     """
     bound = quarter_bound(years) if (materialized and years) else None
     return top_per_group(clean, TIP_GROUP, "tip_percentage", "max_tip_pctg", bound)
 
 
-def top_speed_trips(clean: DataFrame, years=None, materialized: bool = False) -> DataFrame:
+def top_speed_trips(clean: DataFrame, years=None, materialized: bool = True) -> DataFrame:
     """Clean trips at their calendar hour's highest speed, ties included."""
     bound = hour_bound(years) if (materialized and years) else None
     return top_per_group(clean, SPEED_GROUP, "trip_speed", "max_trip_speed", bound)
