@@ -205,19 +205,19 @@ def window_max_speed(spark: SparkSession, d: str) -> DataFrame:
 
 def top_tip_trips(spark: SparkSession, d: str) -> DataFrame:
     years = _years(spark, d)
-    return insights.top_tip_trips(C.clean_trips(_raw(spark, d), years), years)
+    return insights.top_tip_trips(C.clean_trips(_raw(spark, d), years), years, materialized=False)
 
 
 def top_speed_trips(spark: SparkSession, d: str) -> DataFrame:
     years = _years(spark, d)
-    return insights.top_speed_trips(C.clean_trips(_raw(spark, d), years), years)
+    return insights.top_speed_trips(C.clean_trips(_raw(spark, d), years), years, materialized=False)
 
 
 def _publish(spark, d, kind):
     settings = _settings(spark, d)
     table = settings.tip_insight_table if kind == "tip" else settings.speed_insight_table
     db = _fresh_database(spark, f"publish-{kind}")
-    return J.publish_insight(_clean(spark, d), kind, settings, f"{db}.{table}")
+    return J.publish_insight(_clean(spark, d), kind, settings, f"{db}.{table}", materialized=False)
 
 
 def publish_tip_insight(spark: SparkSession, d: str) -> DataFrame:
@@ -263,11 +263,11 @@ def approx_distinct_trips_by_month(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _tip_insight(spark, d):
-    return insights.top_tip_trips(_clean(spark, d), _years(spark, d))
+    return insights.top_tip_trips(_clean(spark, d), _years(spark, d), materialized=False)
 
 
 def _speed_insight(spark, d):
-    return insights.top_speed_trips(_clean(spark, d), _years(spark, d))
+    return insights.top_speed_trips(_clean(spark, d), _years(spark, d), materialized=False)
 
 
 def audit_columns(spark: SparkSession, d: str) -> DataFrame:
