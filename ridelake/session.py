@@ -33,11 +33,17 @@ def fresh_work_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/ridelake/{label}-{stamp}-{uuid.uuid4().hex[:10]}"
 
 
-def local_session(app_name: str = "ridelake", cores: int | str = "*", shuffle_partitions: int = 8):
-    """A local session configured like the production jobs (AQE on, UI off)."""
+def local_session(app_name: str = "ridelake", cores: int | str = "*", shuffle_partitions: int = 8,
+                  driver_memory: str = "8g"):
+    """A local session configured like the production jobs (AQE on, UI off).
+
+    In local mode the driver JVM runs every task, so its heap is the one
+    memory setting that matters.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
