@@ -12,17 +12,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# spark.checkpoint.dir is a core setting that cannot change in a running
+# session, so a folder chosen for a local session is kept under this key.
+LOCAL_ROOT_SETTING = "ridelake.local.checkpoint.root"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set locally only if missing."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    """The shared checkpoint folder of the session, chosen locally only if missing."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.conf.get(LOCAL_ROOT_SETTING, None)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_SETTING} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="ridelake-checkpoints-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
+        spark.conf.set(LOCAL_ROOT_SETTING, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

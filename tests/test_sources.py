@@ -2,7 +2,10 @@
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 from ridelake.operators import cleaning as C
 from ridelake.schemas import FEED_HEADER
@@ -50,3 +53,32 @@ def test_checkpointed_cleaning_matches(spark):
     a = sorted(map(tuple, C.clean_trips(raw, [2020]).collect()), key=str)
     b = sorted(map(tuple, C.clean_trips(raw, [2020], checkpoint=True).collect()), key=str)
     assert a == b
+
+
+def test_local_session_without_checkpoint_setting_chooses_a_folder(tmp_path):
+    """A local session without spark.checkpoint.dir still gets one stable work folder.
+
+    The session runs in a child process whose configuration folder is empty,
+    so no default file supplies the setting.
+    """
+    script = tmp_path / "probe.py"
+    script.write_text(
+        "import sys\n"
+        f"sys.path.insert(0, {str(Path(__file__).resolve().parents[1])!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "from ridelake.session import checkpoint_root, fresh_work_folder\n"
+        "spark = (SparkSession.builder.master('local[1]')\n"
+        "         .config('spark.ui.enabled', 'false').getOrCreate())\n"
+        "assert not spark.conf.get('spark.checkpoint.dir', None)\n"
+        "first = checkpoint_root(spark)\n"
+        "assert checkpoint_root(spark) == first\n"
+        "assert fresh_work_folder(spark, 'probe').startswith(first + '/ridelake/probe-')\n"
+        "print('ROOT=' + first)\n"
+        "spark.stop()\n"
+    )
+    conf_dir = tmp_path / "conf"
+    conf_dir.mkdir()
+    env = dict(os.environ, SPARK_CONF_DIR=str(conf_dir))
+    out = subprocess.run([sys.executable, str(script)], capture_output=True, text=True, timeout=300, env=env)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "ROOT=" in out.stdout
