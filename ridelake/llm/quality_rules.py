@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ridelake.llm import wordblocks as wb
 
 SAMPLE_ROWS = 2000
+SAMPLE_PARTITIONS = 8
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[*b"#*$%&|<>"]] = True
@@ -144,25 +145,28 @@ def _alive(stats: TextStats, order: Iterable[str]) -> np.ndarray:
 
 
 def plan_cascade(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Order the rules by rejections per second on up to ``sample_rows`` documents.
+    """Order the rules by rejections per second on about ``sample_rows`` documents.
 
-    The sample only sets the order in which rules run. Rules that reject
-    nothing there come last, the cheapest first.
+    They come from the first rows of a few partitions, which are all that Spark
+    reads for this. The sample only sets the order in which rules run. Rules
+    that reject nothing there come last, the cheapest first.
     """
+    rows_each = max(1, sample_rows // SAMPLE_PARTITIONS)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seconds, rejected = dict.fromkeys(RULES, 0.0), dict.fromkeys(RULES, 0)
+        seconds, rejected, left = dict.fromkeys(RULES, 0.0), dict.fromkeys(RULES, 0), rows_each
         for batch in batches:
-            for block in wb.blocks(batch.column("text")):
+            for block in wb.blocks(batch.column("text")[:left]):
                 for name, rule in RULES.items():
                     began = time.perf_counter()
                     rejected[name] += int(rule(TextStats(block)).sum())
                     seconds[name] += time.perf_counter() - began
+            left = max(0, left - batch.num_rows)
         yield pa.RecordBatch.from_pydict({"measured": [json.dumps([seconds, rejected])]})
 
     seconds, rejected = dict.fromkeys(RULES, 1e-9), dict.fromkeys(RULES, 0)
-    sample = docs.select(F.col("text").cast("string").alias("text")).limit(sample_rows)
-    for row in sample.mapInArrow(measure, "measured string").collect():
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    for row in texts.mapInArrow(measure, "measured string").limit(SAMPLE_PARTITIONS).collect():
         for total, part in zip((seconds, rejected), json.loads(row.measured), strict=True):
             for name, x in part.items():
                 total[name] += x
