@@ -25,7 +25,9 @@ from ridelake.llm.wordblocks import blocks
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = 1 << 40
 # Remembered matches and stretches of text in one task, each; beyond that it starts afresh.
-MEMORY_ENTRIES = 400_000
+MEMORY_ENTRIES = 100_000
+# Rows that are decoded and passed on at a time.
+DECODED_ROWS = 500
 _SPACE_RUN, _BEFORE_SPACE = re.compile(r"\s "), re.compile(r"(?<=\S)(?= )")
 
 
@@ -206,10 +208,11 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
         for batch in batches:
-            texts, tokens = batch.column("text"), []
+            texts = batch.column("text")
             for block in blocks(texts):
-                tokens += encoder.encode_all(texts.slice(block.first, block.rows).fill_null("").to_pylist())
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "tokens": pa.array(tokens, pa.binary())})
+                tokens = encoder.encode_all(texts.slice(block.first, block.rows).fill_null("").to_pylist())
+                ids = batch.column("doc_id").slice(block.first, block.rows)
+                yield pa.RecordBatch.from_pydict({"doc_id": ids, "tokens": pa.array(tokens, pa.binary())})
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(encode, f"doc_id {id_type}, tokens binary")
@@ -225,9 +228,10 @@ def decode_tokens(encoded: DataFrame, rank_file: str) -> DataFrame:
         for token, rank in ranks.value.items():
             table[rank] = token
         for batch in batches:
-            ids = (np.frombuffer(x.as_py() or b"", "<u4").tolist() for x in batch.column("tokens"))
-            decoded = pa.array([b"".join(map(table.__getitem__, x)) for x in ids], pa.binary())
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "tokens": batch.column("tokens"), "decoded": decoded})
+            for part in (batch.slice(k, DECODED_ROWS) for k in range(0, batch.num_rows, DECODED_ROWS)):
+                ids = (np.frombuffer(x.as_py() or b"", "<u4").tolist() for x in part.column("tokens"))
+                decoded = pa.array([b"".join(map(table.__getitem__, x)) for x in ids], pa.binary())
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "tokens": part.column("tokens"), "decoded": decoded})
 
     return encoded.select("doc_id", "tokens").mapInArrow(decode, schema)
 

@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays, for functions that run inside Arrow batches.
 
 A *block* is a run of texts whose UTF-8 bytes lie in one array. Blocks are cut
-at a few megabytes, so memory depends on the block size and on the longest
+at about a megabyte, so memory depends on the block size and on the longest
 single text, never on the number of rows in a batch.
 """
 
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # Byte tables: True where a byte belongs to a word.
 NON_SPACE = np.ones(256, bool)
