@@ -8,6 +8,7 @@ partial row per task before the shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions import metrics as M
 from ridelake.functions import rules as R
 from ridelake.operators.cleaning import filter_years, kept_trips
 from ridelake.schemas import KEY_COLUMNS, RAW_COLUMNS
@@ -125,3 +126,18 @@ def rejected_lines_by_file(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", "reason")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
+
+
+def route_travel_estimates(clean: DataFrame) -> DataFrame:
+    """Per pickup and drop-off zone: trips, exact median and 90th percentile of seconds, exact median fare.
+
+    Percentiles are aggregated from counts of distinct values, which each task
+    adds up before the shuffle, so a busy route stays small.
+    """
+    trips = clean.withColumn("seconds", M.duration_seconds())
+    return trips.groupBy("PULocationID", "DOLocationID").agg(
+        F.count("*").alias("trips"),
+        F.median("seconds").alias("median_seconds"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY seconds)").cast("bigint").alias("p90_seconds"),
+        F.median("fare_amount").alias("median_fare"),
+    )

@@ -56,12 +56,9 @@ def fill_nulls(df: DataFrame) -> DataFrame:
     """
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    out = df
-    if numeric:
-        out = out.fillna(0, subset=numeric)
-    if text:
-        out = out.fillna("0", subset=text)
-    return out
+    # fillna would also replace NaN, which is not missing.
+    filled = {c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in numeric}
+    return df.withColumns(filled | {c: F.coalesce(F.col(c), F.lit("0")) for c in text})
 
 
 def enforce_staging_schema(raw: DataFrame) -> DataFrame:

@@ -244,8 +244,9 @@ def extend_clean_trips(lake: Lake, years) -> list[str]:
     are read; those dates' partitions are then replaced. A trip whose copies
     sit in old and new files keeps the copy first in the kept-copy order, so
     the result equals a rebuild from all raw rows. Returns the replaced dates.
+    Another list of years than last time needs a rebuild.
     """
-    if not lake.has_table(KEPT):
+    if not lake.has_table(KEPT) or lake.meta("clean_years", list(years)) != list(years):
         rebuild_clean_trips(lake, years)
         return ["*"]
     processed = set(lake.meta("clean_raw_segments", []))
@@ -309,8 +310,8 @@ def publish_insight(clean: DataFrame, kind: str, settings: JobSettings, table_na
 
 
 def stage_insight(lake: Lake, insight: DataFrame, kind: str, run_ts,
-                  source: str = S.EXPORT_SOURCE) -> DataFrame:
-    """Append accepted staged rows to the staging table; returns the rejected rows."""
+                  source: str = S.EXPORT_SOURCE, meta: dict | None = None) -> DataFrame:
+    """Append accepted staged rows to the staging table, in one commit with ``meta``; returns the rejected rows."""
     if kind == "tip":
         staged, table = S.stage_tip_insight(insight, run_ts, source), TIP_STAGING
     else:
@@ -325,17 +326,18 @@ def stage_insight(lake: Lake, insight: DataFrame, kind: str, run_ts,
                 f"{table}_rejected": Change(
                     "append", rejected_change.segments, rejected_change.schema
                 ),
-            }
+            },
+            meta,
         )
     finally:
         staged.unpersist()
     return read_segments(lake.spark, rejected_change.segments, rejected_change.schema)
 
 
-def promote(lake: Lake, kind: str, run_ts) -> bool:
+def promote(lake: Lake, kind: str, run_ts, meta: dict | None = None) -> bool:
     """Promote pending staging rows: upsert summary, append history, flag rows.
 
-    The three tables are published in one commit. Returns False (and
+    The three tables and ``meta`` are published in one commit. Returns False (and
     changes nothing) when no row is pending.
     """
     k = P.TIP if kind == "tip" else P.SPEED
@@ -350,7 +352,7 @@ def promote(lake: Lake, kind: str, run_ts) -> bool:
     new_summary = lake.write(summary_t, P.upsert_summary(staging, summary, k, run_ts))
     history = append_change(lake, history_t, P.history_rows(staging, k, run_ts))
     flagged = lake.write(staging_t, P.mark_processed(staging))
-    lake.commit({summary_t: new_summary, history_t: history, staging_t: flagged})
+    lake.commit({summary_t: new_summary, history_t: history, staging_t: flagged}, meta)
     return True
 
 
@@ -361,8 +363,10 @@ def refresh_serving_tables(lake: Lake, lines: DataFrame, settings: JobSettings,
                            database: str | None = None) -> DataFrame:
     """Land, clean, publish, stage and promote for one run time; returns the tip summary.
 
-    Each step commits on its own and is recorded under the run time, so a
-    rerun after a stop resumes at the first step that did not commit.
+    Each step is recorded under the run time, staging and promotion in the
+    commit of their data, so a rerun after a stop resumes at the first step
+    that did not commit and repeats none. Landing and cleaning find nothing
+    left to do when they run again.
     Insight tables go to ``database`` when given, else the current one.
     """
     run_key = f"refresh:{_to_ntz(run_ts).isoformat()}"
@@ -370,8 +374,11 @@ def refresh_serving_tables(lake: Lake, lines: DataFrame, settings: JobSettings,
     def done(step):
         return step in lake.meta(run_key, [])
 
+    def marked(step):
+        return {run_key: lake.meta(run_key, []) + [step]}
+
     def mark(step):
-        lake.commit({}, {run_key: lake.meta(run_key, []) + [step]})
+        lake.commit({}, marked(step))
 
     if not done("land"):
         land_feeds(lake, lines, settings, run_ts)
@@ -384,10 +391,9 @@ def refresh_serving_tables(lake: Lake, lines: DataFrame, settings: JobSettings,
         if not done(f"stage_{kind}"):
             name = settings.tip_insight_table if kind == "tip" else settings.speed_insight_table
             insight = publish_insight(clean, kind, settings, f"{database}.{name}" if database else None)
-            stage_insight(lake, insight, kind, run_ts)
-            mark(f"stage_{kind}")
+            stage_insight(lake, insight, kind, run_ts, meta=marked(f"stage_{kind}"))
     for kind in ("tip", "speed"):
         if not done(f"promote_{kind}"):
-            promote(lake, kind, run_ts)
-            mark(f"promote_{kind}")
+            if not promote(lake, kind, run_ts, marked(f"promote_{kind}")):
+                mark(f"promote_{kind}")
     return lake.read(TIP_SUMMARY)

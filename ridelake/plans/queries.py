@@ -485,16 +485,25 @@ def refresh_serving_tables(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def route_travel_estimates(spark: SparkSession, d: str) -> DataFrame:
+    """Usual travel time and fare between each pair of zones, for arrival and price estimates."""
+    return reports.route_travel_estimates(_clean(spark, d))
+
+
 # ---------------------------------------------------------------- streaming
 
 
+def _stream_path(d: str, name: str) -> str:
+    """A pattern that only the table's path matches; streams read a single file by a pattern only."""
+    return f"{d.rstrip('/')}/{name}.parque[t]"
+
+
 def stream_feed_ingest(spark: SparkSession, d: str) -> DataFrame:
     work = fresh_work_folder(spark, "feed-stream")
     lines = (
         spark.readStream.schema(FEED_LINES_SCHEMA)
-        .option("pathGlobFilter", "feed_lines.parquet")
         .option("maxFilesPerTrigger", 1)
-        .parquet(d)
+        .parquet(_stream_path(d, "feed_lines"))
     )
     queries = feed_stream.start_feed_ingest(
         lines, read_table(spark, d, "landed_files"), _settings(spark, d),
@@ -510,8 +519,7 @@ def stream_hourly_top_speed(spark: SparkSession, d: str) -> DataFrame:
     lake = Lake(spark, f"{work}/lake", new=True)
     trips = (
         spark.readStream.schema(RAW_WITH_SOURCE_SCHEMA)
-        .option("pathGlobFilter", "trip_records.parquet")
-        .parquet(d)
+        .parquet(_stream_path(d, "trip_records"))
     )
     q = top_speed_stream.start_hourly_top_speed(trips, lake, _years(spark, d), f"{work}/checkpoint")
     q.awaitTermination()

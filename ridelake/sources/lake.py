@@ -82,27 +82,22 @@ class Lake:
         return f"{self.root}/_commits"
 
     def refresh(self) -> LakeState:
-        """Read the latest commit record."""
-        try:
-            rows = (
-                self.spark.read.schema(COMMIT_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .json(self.commits_path)
-                .orderBy(F.col("commit").desc())
-                .limit(1)
-                .collect()
-            )
-        except Exception as err:  # no commit folder yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            rows = []
-        if rows:
-            r = rows[0]
+        """Read the latest finished commit record, and only that one."""
+        latest = self._latest_finished()
+        if latest is not None:
+            r = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits_path}/{latest}").first()
             self._state = LakeState(r["commit"], json.loads(r["tables"]), json.loads(r["meta"]))
         else:
             self._state = LakeState()
         return self._state
 
+    def _latest_finished(self) -> str | None:
+        """Folder name of the newest commit that was written to its end."""
+        for name in sorted(subfolders(self.spark, self.commits_path), reverse=True):
+            if path_exists(self.spark, f"{self.commits_path}/{name}/_SUCCESS"):
+                return name
+        return None
+
     @property
     def state(self) -> LakeState:
         return self._state if self._state is not None else self.refresh()
@@ -167,12 +162,7 @@ class Lake:
             out = out.hint("rebalance", PARTITION_COLUMN)
         out.write.partitionBy(PARTITION_COLUMN).parquet(path)
         keys = sorted(
-            {
-                part.split("=", 1)[1]
-                for f in self.spark.read.parquet(path).inputFiles()
-                for part in f.split("/")
-                if part.startswith(PARTITION_COLUMN + "=")
-            }
+            name.split("=", 1)[1] for name in subfolders(self.spark, path) if name.startswith(PARTITION_COLUMN + "=")
         )
         segs = [{"path": f"{path}/{PARTITION_COLUMN}={k}", "key": k} for k in keys]
         return Change("replace_keys", segs, df.schema)
@@ -180,11 +170,14 @@ class Lake:
     def commit(self, changes: dict[str, Change], meta: dict | None = None) -> LakeState:
         """Publish all ``changes`` (and merged ``meta``) as one commit.
 
-        The commit number follows the state this lake object last saw; if
-        another writer committed meanwhile, the commit folder exists and the
-        write fails instead of overwriting it.
+        If another writer committed since this lake object last read the
+        state, the commit fails instead of losing that one. Folders of commits
+        that a stopped job left unfinished are passed over.
         """
         current = self.state
+        latest = self._latest_finished()
+        if latest is not None and int(latest) > current.commit:
+            raise RuntimeError(f"commit {int(latest)} was published meanwhile; refresh the lake and try again")
         tables = json.loads(json.dumps(current.tables))
         for name, ch in changes.items():
             entry = tables.get(name)
@@ -211,7 +204,7 @@ class Lake:
             tables[name] = entry
         new_meta = dict(current.meta)
         new_meta.update(meta or {})
-        number = current.commit + 1
+        number = max([current.commit, *map(int, subfolders(self.spark, self.commits_path))]) + 1
         record = [(number, dt.datetime.now(dt.UTC).isoformat(), json.dumps(tables), json.dumps(new_meta))]
         (
             self.spark.createDataFrame(record, COMMIT_SCHEMA)
@@ -223,6 +216,26 @@ class Lake:
         return self._state
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for ``path``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop = _file_system(spark, path)
+    return fs.exists(hadoop)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, without working folders; none if it does not exist."""
+    fs, hadoop = _file_system(spark, path)
+    if not fs.exists(hadoop):
+        return []
+    names = [x.getPath().getName() for x in fs.listStatus(hadoop) if x.isDirectory()]
+    return [x for x in names if not x.startswith(("_temporary", "."))]
+
+
 def read_segments(spark: SparkSession, segments: list[dict], schema: T.StructType) -> DataFrame:
     """Union of segments read with ``schema``; plain segments are read in one scan."""
     plain = [s["path"] for s in segments if not s.get("exclude_files")]

@@ -40,15 +40,19 @@ def prepare_lake(lake: Lake, years) -> None:
     )
 
 
-def fold_batch(lake: Lake, years):
-    """The ``foreachBatch`` function: fold one micro-batch into the lake once."""
+def fold_batch(lake: Lake, years, checkpoint_path: str):
+    """The ``foreachBatch`` function: fold one micro-batch into the lake once.
+
+    Batch ids count per checkpoint, so they are recorded per checkpoint.
+    """
+    progress = f"{BATCH_META}:{checkpoint_path}"
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= lake.refresh().meta.get(BATCH_META, -1):
+        if batch_id <= lake.refresh().meta.get(progress, -1):
             return
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            merge_new_rows(lake, rows, years, {BATCH_META: batch_id}, winners=True)
+            merge_new_rows(lake, rows, years, {progress: batch_id}, winners=True)
         finally:
             rows.unpersist()
 
@@ -61,7 +65,7 @@ def start_hourly_top_speed(trips: DataFrame, lake: Lake, years, checkpoint_path:
     """Start maintaining ``speed_winners`` in ``lake`` from a stream of raw trips."""
     prepare_lake(lake, years)
     writer = (
-        trips.writeStream.foreachBatch(fold_batch(lake, years))
+        trips.writeStream.foreachBatch(fold_batch(lake, years, checkpoint_path))
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:
