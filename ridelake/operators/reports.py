@@ -1,17 +1,18 @@
-"""Data-quality reports over raw trips.
+"""Reports over trips: data quality, audits, routes and demand.
 
 Every report is a grouped aggregation with map-side partial aggregation, so
 a source file or month holding a third of all rows still reduces to one
 partial row per task before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import metrics as M
 from ridelake.functions import rules as R
 from ridelake.operators.cleaning import filter_years, kept_trips
-from ridelake.schemas import KEY_COLUMNS, RAW_COLUMNS
+from ridelake.schemas import HOUR_COLUMNS, KEY_COLUMNS, RAW_COLUMNS, SPEED_GROUP
+from ridelake.session import cut_lineage
 
 # Relative standard deviation asked of the distinct-trip sketch. At 0.5 % a
 # 2 % error is four standard deviations.
@@ -141,3 +142,104 @@ def route_travel_estimates(clean: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY seconds)").cast("bigint").alias("p90_seconds"),
         F.median("fare_amount").alias("median_fare"),
     )
+
+
+def audit_serving_tables(clean: DataFrame, tip_summary: DataFrame, speed_summary: DataFrame, years) -> DataFrame:
+    """Each summary entry beside the maximum recomputed from all clean trips.
+
+    ``state`` is 'missing' (not in the summary), 'surplus' (no trip supports it),
+    'equal' or 'different'. Summary rows of other years are left out.
+    """
+    hours = clean.groupBy("trip_year", "trip_quarter", *HOUR_COLUMNS).agg(
+        F.max("tip_percentage").alias("tip"), F.max("trip_speed").alias("speed")
+    )
+    # Both summaries come from one pass: every hour offers a value to its quarter and to itself.
+    offers = F.explode(
+        F.array(
+            F.struct(F.lit("tip").alias("summary"), M.tip_summary_key().alias("summary_key"), F.col("tip").alias("value")),
+            F.struct(F.lit("speed").alias("summary"), M.speed_summary_key().alias("summary_key"), F.col("speed").alias("value")),
+        )
+    )
+    expected = (
+        hours.select(offers.alias("offer")).select("offer.*").where("value IS NOT NULL")
+        .groupBy("summary", "summary_key").agg(F.max("value").alias("expected"))
+        .withColumn("is_expected", F.lit(True))
+    )
+
+    def entries(summary, name, key, value):
+        return summary.where(F.col("trip_year").isin(*years)).select(
+            F.lit(name).alias("summary"), F.col(key).alias("summary_key"), F.col(value).alias("stored"), F.lit(True).alias("is_stored"),
+        )
+
+    stored = entries(tip_summary, "tip", "TipPctgID", "max_tip_pctg").unionByName(
+        entries(speed_summary, "speed", "TripSpeedID", "max_trip_speed")
+    )
+    state = (
+        F.when(F.col("is_stored").isNull(), "missing")
+        .when(F.col("is_expected").isNull(), "surplus")
+        .when(F.col("stored") == F.col("expected"), "equal")
+        .otherwise("different")
+    )
+    return stored.join(expected, ["summary", "summary_key"], "full").select(
+        "summary", "summary_key", "stored", "expected", state.alias("state")
+    )
+
+
+def review_speed_winners(clean: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each hour's fastest trips beside the usual values of their hour and route.
+
+    ``clean`` is read three times, so pass stored trips. A winner far above the
+    runner-up, or far from its route's median distance, is likely a recording error.
+    """
+    best = winners.select(*SPEED_GROUP, "max_trip_speed").distinct()
+    hours = clean.join(best, SPEED_GROUP).groupBy(*SPEED_GROUP).agg(
+        F.count("*").alias("hour_trips"),
+        F.median("trip_speed").alias("hour_median_speed"),
+        F.max(F.when(F.col("trip_speed") < F.col("max_trip_speed"), F.col("trip_speed"))).alias("runner_up_speed"),
+    )
+    routes = clean.groupBy("PULocationID", "DOLocationID").agg(
+        F.count("*").alias("route_trips"), F.median("trip_distance").alias("route_median_distance")
+    )
+    return winners.join(hours, SPEED_GROUP).join(routes, ["PULocationID", "DOLocationID"]).select(
+        *KEY_COLUMNS, "trip_distance", "trip_speed", "hour_trips", "hour_median_speed", "runner_up_speed",
+        "route_trips", "route_median_distance",
+    )
+
+
+def _hour_start(time: str) -> Column:
+    """First instant of the clock hour, built from its parts so that no time zone plays a role."""
+    parts = [part(time) for part in (F.year, F.month, F.dayofmonth, F.hour)]
+    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+
+
+def zone_hour_demand(clean: DataFrame) -> DataFrame:
+    """Pickups and drop-offs of every zone in every hour, quiet hours included.
+
+    Hours run from the first to the last pickup hour of all zones. Trips are
+    counted in one pass with partial counts before the shuffle; everything after
+    works on one row per zone and hour.
+    """
+    ends = F.explode(
+        F.array(
+            F.struct(F.col("PULocationID").alias("zone_id"), _hour_start(M.PICKUP).alias("hour_start"), F.lit(1).alias("pickup")),
+            F.struct(F.col("DOLocationID").alias("zone_id"), _hour_start(M.DROPOFF).alias("hour_start"), F.lit(0).alias("pickup")),
+        )
+    )
+    # Read three times below, and small: one row per zone and busy hour.
+    counts = cut_lineage(
+        clean.select(ends.alias("end")).select("end.*").groupBy("zone_id", "hour_start").agg(
+            F.sum("pickup").alias("pickups"), F.sum(1 - F.col("pickup")).alias("dropoffs")
+        )
+    )
+    span = counts.where("pickups > 0").agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last"))
+    hours = F.sequence(span.select("first").scalar(), span.select("last").scalar(), F.expr("INTERVAL 1 HOUR"))
+    series = counts.select("zone_id").distinct().select("zone_id", F.explode(hours).alias("hour_start"))
+    filled = series.join(counts, ["zone_id", "hour_start"], "left").fillna(0, ["pickups", "dropoffs"])
+    # The series has no gaps, so 24 rows back is 24 hours back.
+    zone = Window.partitionBy("zone_id").orderBy("hour_start")
+    return filled.withColumns(
+        {
+            "pickups_day_before": F.lag("pickups", 24).over(zone),
+            "pickups_week_before": F.lag("pickups", 168).over(zone),
+        }
+    )

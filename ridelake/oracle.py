@@ -231,6 +231,59 @@ SELECT source_file, count(*) AS raw_rows,
 FROM f GROUP BY source_file
 """
 
+AUDIT_SERVING_TABLES = f"""
+WITH c AS ({CLEAN}),
+expected AS (
+  SELECT 'tip' AS summary, {TIP_ID} AS summary_key, max(tip_percentage) AS expected FROM c
+  WHERE tip_percentage IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'speed', {SPEED_ID}, max(trip_speed) FROM c WHERE trip_speed IS NOT NULL GROUP BY ALL
+),
+stored AS (
+  SELECT 'tip' AS summary, TipPctgID AS summary_key, max_tip_pctg AS stored FROM tip_summary WHERE trip_year IN {YEARS}
+  UNION ALL
+  SELECT 'speed', TripSpeedID, max_trip_speed FROM speed_summary WHERE trip_year IN {YEARS}
+)
+SELECT summary, summary_key, stored, expected,
+       CASE WHEN stored IS NULL THEN 'missing' WHEN expected IS NULL THEN 'surplus'
+            WHEN stored = expected THEN 'equal' ELSE 'different' END AS state
+FROM stored FULL JOIN expected USING (summary, summary_key)
+"""
+
+REVIEW_SPEED_WINNERS = f"""
+WITH c AS MATERIALIZED ({CLEAN}),
+h AS (SELECT {SPEED_KEYS}, max(trip_speed) AS top, count(*) AS hour_trips, median(trip_speed) AS hour_median_speed
+      FROM c GROUP BY ALL),
+r AS (SELECT PULocationID, DOLocationID, count(*) AS route_trips, median(trip_distance) AS route_median_distance
+      FROM c GROUP BY ALL),
+u AS (SELECT {SPEED_KEYS}, max(trip_speed) AS runner_up_speed FROM c JOIN h USING ({SPEED_KEYS})
+      WHERE trip_speed < top GROUP BY ALL)
+SELECT {", ".join(KEY)}, trip_distance, trip_speed, hour_trips, hour_median_speed, runner_up_speed, route_trips,
+       route_median_distance
+FROM c JOIN h USING ({SPEED_KEYS}) JOIN r USING (PULocationID, DOLocationID) LEFT JOIN u USING ({SPEED_KEYS})
+WHERE trip_speed = top
+"""
+
+ZONE_HOUR_DEMAND = f"""
+WITH c AS MATERIALIZED ({CLEAN}),
+p AS (SELECT PULocationID AS zone_id, date_trunc('hour', tpep_pickup_datetime) AS hour_start, count(*) AS n
+      FROM c GROUP BY ALL),
+o AS (SELECT DOLocationID AS zone_id, date_trunc('hour', tpep_dropoff_datetime) AS hour_start, count(*) AS n
+      FROM c GROUP BY ALL),
+zones AS (SELECT zone_id FROM p UNION SELECT zone_id FROM o),
+hours AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM p)
+SELECT z.zone_id, h.hour_start, coalesce(p.n, 0) AS pickups, coalesce(o.n, 0) AS dropoffs,
+       CASE WHEN h.hour_start - INTERVAL 24 HOUR >= (SELECT min(hour_start) FROM p) THEN coalesce(d.n, 0) END
+         AS pickups_day_before,
+       CASE WHEN h.hour_start - INTERVAL 168 HOUR >= (SELECT min(hour_start) FROM p) THEN coalesce(w.n, 0) END
+         AS pickups_week_before
+FROM zones z CROSS JOIN hours h
+LEFT JOIN p ON p.zone_id = z.zone_id AND p.hour_start = h.hour_start
+LEFT JOIN o ON o.zone_id = z.zone_id AND o.hour_start = h.hour_start
+LEFT JOIN p d ON d.zone_id = z.zone_id AND d.hour_start = h.hour_start - INTERVAL 24 HOUR
+LEFT JOIN p w ON w.zone_id = z.zone_id AND w.hour_start = h.hour_start - INTERVAL 168 HOUR
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "trip_key": f"""SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
         CAST(VendorID AS VARCHAR) || strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S')
@@ -285,6 +338,9 @@ ORACLE_SQL: dict[str, str] = {
     "publish_speed_insight": _top("trip_speed", "max_trip_speed", SPEED_KEYS),
     "window_max_tip": _window("tip_percentage", "max_tip_pctg", TIP_KEYS),
     "window_max_speed": _window("trip_speed", "max_trip_speed", SPEED_KEYS),
+    "audit_serving_tables": AUDIT_SERVING_TABLES,
+    "review_speed_winners": REVIEW_SPEED_WINNERS,
+    "zone_hour_demand": ZONE_HOUR_DEMAND,
     "rejected_trip_reasons": REJECTED_REASONS,
     "validity_by_month": VALIDITY_BY_MONTH,
     "duplicate_trip_report": DUPLICATE_TRIP_REPORT,

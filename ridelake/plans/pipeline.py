@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ridelake.operators import promotion as P
 from ridelake.operators import staging as S
-from ridelake.operators.cleaning import kept_trips
+from ridelake.operators.cleaning import filter_years, kept_trips
 from ridelake.plans import insights
 from ridelake.schemas import (
     CLEAN_COLUMNS,
@@ -33,7 +33,7 @@ from ridelake.schemas import (
     TIP_STAGING_SCHEMA,
     TIP_SUMMARY_SCHEMA,
 )
-from ridelake.sources import feeds
+from ridelake.sources import csv_folder, feeds
 from ridelake.sources.lake import Change, Lake, external_table, read_segments
 from ridelake.sources.manifest import JobSettings
 from ridelake.sources.sinks import save_table_guarded
@@ -47,7 +47,9 @@ CLEAN = "clean_trips"
 TIP_STAGING, SPEED_STAGING = "tip_staging", "speed_staging"
 TIP_SUMMARY, SPEED_SUMMARY = "tip_summary", "speed_summary"
 TIP_HISTORY, SPEED_HISTORY = "tip_history", "speed_history"
-SPEED_WINNERS = "speed_winners"
+STAGING_ACCEPTED, STAGING_REJECTED = "checked_trips", "checked_trips_rejected"
+# Keys of segments: rows landed by a stream, and staging rows already promoted.
+STREAMED, DONE = "streamed", "promoted"
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -79,11 +81,12 @@ def _history_schema(staging_schema: T.StructType, columns, key: str) -> T.Struct
 # ------------------------------------------------------------------ bootstrap
 
 
-def bootstrap_lake(spark: SparkSession, root: str, data_dir: str) -> Lake:
+def bootstrap_lake(spark: SparkSession, root: str, data_dir: str, hide_unfinished: bool = True) -> Lake:
     """A lake whose first commit points at the tables of ``data_dir`` (no copy).
 
     Raw rows of files that the landing log never marks 'complete' were left
     by stopped landings; they are hidden, so those files land again whole.
+    ``hide_unfinished=False`` keeps them, for jobs that land no new file.
     """
     lake = Lake(spark, root, new=True)
     log = read_table(spark, data_dir, "landed_files")
@@ -92,7 +95,7 @@ def bootstrap_lake(spark: SparkSession, root: str, data_dir: str) -> Lake:
     partial = [
         r["source_file"]
         for r in raw.select("source_file").distinct().join(complete.distinct(), "source_file", "left_anti").collect()
-    ]
+    ] if hide_unfinished else []
     raw_change = external_table(spark, table_path(data_dir, "trip_records"), exclude_files=partial)
     raw_change.schema = LANDED_SCHEMA
     tip_staging = external_table(spark, table_path(data_dir, "tip_staging"))
@@ -152,6 +155,7 @@ def land_feeds(lake: Lake, lines: DataFrame, settings: JobSettings, run_ts=None)
     to the raw trips, rejected lines to the quarantine and a 'complete' row
     with the landed line count to the log, all in one commit, so each file
     lands wholly or not at all; a stopped run is redone by running again.
+    Of files that a stream has begun, only the lines still missing are landed.
     """
     spark = lake.spark
     when = _to_ntz(run_ts or dt.datetime.now(dt.UTC))
@@ -163,9 +167,31 @@ def land_feeds(lake: Lake, lines: DataFrame, settings: JobSettings, run_ts=None)
     lake.commit({LOG: append_change(lake, LOG, started)})
 
     chosen = spark.createDataFrame([(f,) for f in files], "file_name string")
-    parsed = feeds.parse_feed_lines(feeds.lines_to_land(lines, chosen))
-    # One pass over the lines writes records and rejected lines side by side,
-    # split by kind; the two halves become raw and quarantine segments.
+    missing = without_streamed_lines(lake, feeds.lines_to_land(lines, chosen))
+    changes = write_landing(lake, feeds.parse_feed_lines(missing))
+    streamed = [x for x in lake.segments(RAW) if x.get("key") == STREAMED]
+    changes[LOG] = _log_complete(lake, chosen, when, streamed + changes[RAW].segments)
+    lake.commit(changes, {"last_landing": files})
+    return files
+
+
+def land_csv_folder(lake: Lake, folder: str, settings: JobSettings, run_ts=None) -> list[str]:
+    """Land the CSV files of ``folder`` that fit the settings and are not yet landed; returns their names."""
+    delivered = csv_folder.file_names(lake.spark, folder)
+    to_land = feeds.files_to_land(delivered, lake.read(LOG), settings.base_file_name, settings.months)
+    files = sorted(r["file_name"] for r in to_land.collect())
+    if not files:
+        return []
+    lines = csv_folder.numbered_lines(lake.spark, [f"{folder}/{f}" for f in files], lake.new_path("csv_lines"))
+    return land_feeds(lake, lines, settings, run_ts)
+
+
+def write_landing(lake: Lake, parsed: DataFrame, key: str | None = None) -> dict[str, Change]:
+    """Write parsed lines as new raw and quarantine segments, to be published by a commit.
+
+    One pass over the lines writes records and rejected lines side by side,
+    split by kind; the two halves become raw and quarantine segments.
+    """
     landing = parsed.where(F.col("kind").isin("record", "rejected")).select(
         *RAW_COLUMNS,
         F.col("file_name").alias("source_file"),
@@ -174,23 +200,69 @@ def land_feeds(lake: Lake, lines: DataFrame, settings: JobSettings, run_ts=None)
         "kind",
     )
     written = lake.write(RAW, landing, key_column="kind", rebalance=False)
-    by_kind = {seg["key"]: seg for seg in written.segments}
-    raw_change = Change("append", [{"path": by_kind["record"]["path"]}] if "record" in by_kind else [])
-    quarantine_change = Change(
-        "append", [{"path": by_kind["rejected"]["path"]}] if "rejected" in by_kind else []
+    path_of = {seg["key"]: seg["path"] for seg in written.segments}
+
+    def half(kind):
+        return [{"path": path_of[kind], **({"key": key} if key else {})}] if kind in path_of else []
+
+    return {RAW: Change("append", half("record")), QUARANTINE: Change("append", half("rejected"))}
+
+
+def without_streamed_lines(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Lines that no stream has landed yet, neither as a record nor in the quarantine."""
+    for table in (RAW, QUARANTINE):
+        if any(x.get("key") == STREAMED for x in lake.segments(table)):
+            landed = lake.read(table, keys=[STREAMED]).select(F.col("source_file").alias("file_name"), "line_number")
+            lines = lines.join(landed, ["file_name", "line_number"], "left_anti")
+    return lines
+
+
+def _log_complete(lake: Lake, files: DataFrame, when: dt.datetime, segments: list[dict]) -> Change:
+    """A 'complete' row in the landing log per file, with its record lines in ``segments``."""
+    counts = read_segments(lake.spark, segments, LANDED_SCHEMA).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("line_count")
     )
-    landed = read_segments(spark, raw_change.segments, LANDED_SCHEMA)
-    counts = landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("line_count"))
-    complete = chosen.join(counts, chosen.file_name == counts.source_file, "left").select(
+    complete = files.join(counts, files.file_name == counts.source_file, "left").select(
         "file_name",
         F.lit(when).cast("timestamp_ntz").alias("landed_at"),
         F.lit("complete").alias("status"),
         F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
     )
-    lake.commit(
-        {RAW: raw_change, QUARANTINE: quarantine_change, LOG: append_change(lake, LOG, complete)},
-        {"last_landing": files},
-    )
+    return append_change(lake, LOG, complete)
+
+
+def replace_corrected_files(lake: Lake, lines: DataFrame, years, run_ts=None) -> list[str]:
+    """Replace landed files that are delivered again, and bring the clean trips in line; returns their names.
+
+    The old rows of these files are hidden and the new ones added; kept and
+    clean trips are recomputed for the pickup dates that either delivery
+    touches. One commit publishes it all. Files never landed are left alone.
+    """
+    extend_clean_trips(lake, years)
+    complete = lake.read(LOG).where("status = 'complete'").select("file_name")
+    corrected = lines.select("file_name").distinct().join(complete, "file_name", "left_semi")
+    files = sorted(r["file_name"] for r in corrected.collect())
+    if not files:
+        return []
+    chosen = lake.spark.createDataFrame([(f,) for f in files], "file_name string")
+    new = write_landing(lake, feeds.parse_feed_lines(feeds.lines_to_land(lines, chosen)))
+    changes = {LOG: _log_complete(lake, chosen, _to_ntz(run_ts or dt.datetime.now(dt.UTC)), new[RAW].segments)}
+    for table in (RAW, QUARANTINE):
+        old = [x | {"exclude_files": sorted({*x.get("exclude_files", []), *files})} for x in lake.segments(table)]
+        changes[table] = Change("replace", old + new[table].segments)
+
+    old_rows = lake.read(RAW).where(F.col("source_file").isin(*files))
+    touched = old_rows.unionByName(read_segments(lake.spark, new[RAW].segments, LANDED_SCHEMA))
+    pickup_date = F.to_date("tpep_pickup_datetime")
+    found = filter_years(touched, years).select(pickup_date.alias("d")).distinct().collect()
+    dates = sorted(r["d"] for r in found)
+    rows = read_segments(lake.spark, changes[RAW].segments, LANDED_SCHEMA).where(pickup_date.isin(*dates))
+    kept = kept_trips(rows, years)
+    kept_change = lake.write(KEPT, kept, key_column="trip_date")
+    keys = [str(x) for x in dates]
+    changes[KEPT] = Change("replace_keys", kept_change.segments, kept.schema, keys=keys)
+    changes[CLEAN] = _clean_view(kept_change.segments, kept.schema, "replace_keys", keys)
+    lake.commit(changes, {"clean_raw_segments": sorted(x["path"] for x in changes[RAW].segments)})
     return files
 
 
@@ -258,21 +330,19 @@ def extend_clean_trips(lake: Lake, years) -> list[str]:
     return merge_new_rows(lake, new_rows, years, meta)
 
 
-def merge_new_rows(lake: Lake, new_rows: DataFrame, years, meta: dict | None = None,
-                   winners: bool = False) -> list[str]:
-    """Fold new raw rows into kept and clean trips (and hourly speed winners).
+def merge_new_rows(lake: Lake, new_rows: DataFrame, years, meta: dict) -> list[str]:
+    """Fold new raw rows into kept and clean trips.
 
     The affected pickup dates are collected (at most one value per calendar
     day), their kept trips are re-deduplicated together with the new rows,
-    and the dates' partitions of every derived table are replaced in one
-    commit together with ``meta``.
+    and the dates' partitions of both tables are replaced in one commit
+    together with ``meta``.
     """
-    spark = lake.spark
     new_kept = kept_trips(new_rows, years).persist()
     try:
         dates = sorted(str(r["trip_date"]) for r in new_kept.select("trip_date").distinct().collect())
         if not dates:
-            lake.commit({}, meta or {})
+            lake.commit({}, meta)
             return []
         old_kept = lake.read(KEPT, keys=dates)
         merged_raw = old_kept.select(*RAW_COLUMNS).unionByName(new_kept.select(*RAW_COLUMNS))
@@ -280,16 +350,13 @@ def merge_new_rows(lake: Lake, new_rows: DataFrame, years, meta: dict | None = N
         kept_change = lake.write(KEPT, merged, key_column="trip_date")
     finally:
         new_kept.unpersist()
-    changes = {
-        KEPT: Change("replace_keys", kept_change.segments, merged.schema, keys=dates),
-        CLEAN: _clean_view(kept_change.segments, merged.schema, "replace_keys", dates),
-    }
-    if winners:
-        clean_back = read_segments(spark, kept_change.segments, merged.schema).where("is_valid")
-        fastest = insights.top_speed_trips(clean_back.select(*CLEAN_COLUMNS), years, materialized=True)
-        win_change = lake.write(SPEED_WINNERS, fastest, "trip_date")
-        changes[SPEED_WINNERS] = Change("replace_keys", win_change.segments, fastest.schema, keys=dates)
-    lake.commit(changes, meta or {})
+    lake.commit(
+        {
+            KEPT: Change("replace_keys", kept_change.segments, merged.schema, keys=dates),
+            CLEAN: _clean_view(kept_change.segments, merged.schema, "replace_keys", dates),
+        },
+        meta,
+    )
     return dates
 
 
@@ -334,25 +401,47 @@ def stage_insight(lake: Lake, insight: DataFrame, kind: str, run_ts,
     return read_segments(lake.spark, rejected_change.segments, rejected_change.schema)
 
 
+def load_checked_trips(lake: Lake, raw: DataFrame) -> DataFrame:
+    """Load the raw rows that the staging definition accepts and keep the others with their reasons.
+
+    Both tables are written in one pass and published together; returns all
+    rows as loaded.
+    """
+    checked = S.enforce_staging_schema(raw)
+    written = lake.write(STAGING_ACCEPTED, checked, key_column="accepted", rebalance=False)
+    tables = {STAGING_ACCEPTED: "true", STAGING_REJECTED: "false"}
+    lake.commit(
+        {
+            name: Change("append", [{"path": x["path"]} for x in written.segments if x["key"] == accepted], checked.schema)
+            for name, accepted in tables.items()
+        }
+    )
+    return read_segments(lake.spark, written.segments, checked.schema)
+
+
 def promote(lake: Lake, kind: str, run_ts, meta: dict | None = None) -> bool:
     """Promote pending staging rows: upsert summary, append history, flag rows.
 
     The three tables and ``meta`` are published in one commit. Returns False (and
-    changes nothing) when no row is pending.
+    changes nothing) when no row is pending. Segments of rows promoted before
+    are neither read nor written again.
     """
     k = P.TIP if kind == "tip" else P.SPEED
     staging_t, summary_t, history_t = (
         (TIP_STAGING, TIP_SUMMARY, TIP_HISTORY) if kind == "tip"
         else (SPEED_STAGING, SPEED_SUMMARY, SPEED_HISTORY)
     )
-    staging = lake.read(staging_t)
+    promoted = [x for x in lake.segments(staging_t) if x.get("key") == DONE]
+    unpromoted = [x for x in lake.segments(staging_t) if x.get("key") != DONE]
+    staging = read_segments(lake.spark, unpromoted, lake.schema(staging_t))
     if P.pending_rows(staging).isEmpty():
         return False
     summary = lake.read(summary_t)
     new_summary = lake.write(summary_t, P.upsert_summary(staging, summary, k, run_ts))
     history = append_change(lake, history_t, P.history_rows(staging, k, run_ts))
     flagged = lake.write(staging_t, P.mark_processed(staging))
-    lake.commit({summary_t: new_summary, history_t: history, staging_t: flagged}, meta)
+    new_staging = Change("replace", promoted + [x | {"key": DONE} for x in flagged.segments], flagged.schema)
+    lake.commit({summary_t: new_summary, history_t: history, staging_t: new_staging}, meta)
     return True
 
 

@@ -36,12 +36,12 @@ from ridelake.schemas import (
     SPEED_STAGING_COLUMNS,
     TIP_STAGING_COLUMNS,
 )
-from ridelake.session import fresh_work_folder
+from ridelake.session import cut_lineage, fresh_work_folder
 from ridelake.sources import feeds
 from ridelake.sources.lake import Lake, read_segments
 from ridelake.sources.manifest import DEFAULT_MANIFEST, job_settings, read_job_manifest
 from ridelake.sources.tables import read_table, table_path
-from ridelake.streaming import feed_stream, top_speed_stream
+from ridelake.streaming import feed_stream, winners_stream
 
 # Run time stamped by the job queries.
 QUERY_RUN_TS = dt.datetime(2020, 7, 1, 0, 0, 0)
@@ -189,7 +189,9 @@ def dedup_trips_concat_key(spark: SparkSession, d: str) -> DataFrame:
 
 
 def enforce_staging_schema(spark: SparkSession, d: str) -> DataFrame:
-    return S.enforce_staging_schema(_raw(spark, d))
+    """Raw rows loaded for staging, or kept aside with the reasons why not."""
+    lake = Lake(spark, fresh_work_folder(spark, "checked-trips"), new=True)
+    return J.load_checked_trips(lake, _raw(spark, d))
 
 
 # ----------------------------------------------------------------- insights
@@ -490,6 +492,24 @@ def route_travel_estimates(spark: SparkSession, d: str) -> DataFrame:
     return reports.route_travel_estimates(_clean(spark, d))
 
 
+def audit_serving_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Serving summaries compared with the maxima of all trips: missing, surplus and wrong entries."""
+    return reports.audit_serving_tables(
+        _clean(spark, d), read_table(spark, d, "tip_summary"), read_table(spark, d, "speed_summary"), _years(spark, d)
+    )
+
+
+def review_speed_winners(spark: SparkSession, d: str) -> DataFrame:
+    """Each hour's fastest trips beside the usual values of their hour and route, to expose recording errors."""
+    clean = cut_lineage(_clean(spark, d))
+    return reports.review_speed_winners(clean, insights.top_speed_trips(clean, _years(spark, d)))
+
+
+def zone_hour_demand(spark: SparkSession, d: str) -> DataFrame:
+    """The complete hourly series of pickups and drop-offs per zone, as input for demand forecasts."""
+    return reports.zone_hour_demand(_clean(spark, d))
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -498,30 +518,43 @@ def _stream_path(d: str, name: str) -> str:
     return f"{d.rstrip('/')}/{name}.parque[t]"
 
 
+def _trip_stream(spark, d):
+    return spark.readStream.schema(RAW_WITH_SOURCE_SCHEMA).parquet(_stream_path(d, "trip_records"))
+
+
 def stream_feed_ingest(spark: SparkSession, d: str) -> DataFrame:
-    work = fresh_work_folder(spark, "feed-stream")
+    """The raw trips that a stream of feed lines has landed."""
+    lake = _lake(spark, d, "feed-stream")
     lines = (
         spark.readStream.schema(FEED_LINES_SCHEMA)
         .option("maxFilesPerTrigger", 1)
         .parquet(_stream_path(d, "feed_lines"))
     )
-    queries = feed_stream.start_feed_ingest(
-        lines, read_table(spark, d, "landed_files"), _settings(spark, d),
-        f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoints",
-    )
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.schema(LANDED_SCHEMA).parquet(f"{work}/raw")
+    feed_stream.start_feed_ingest(lines, lake, _settings(spark, d), f"{lake.root}/_checkpoint").awaitTermination()
+    lake.refresh()
+    return lake.read(J.RAW, keys=[J.STREAMED])
+
+
+def _stream_winners(spark, d, kind):
+    lake = Lake(spark, fresh_work_folder(spark, f"{kind}-stream"), new=True)
+    winners_stream.start_winners(
+        _trip_stream(spark, d), lake, _years(spark, d), kind, f"{lake.root}/_checkpoint"
+    ).awaitTermination()
+    return winners_stream.current_winners(lake, kind)
 
 
 def stream_hourly_top_speed(spark: SparkSession, d: str) -> DataFrame:
-    work = fresh_work_folder(spark, "speed-stream")
-    lake = Lake(spark, f"{work}/lake", new=True)
-    trips = (
-        spark.readStream.schema(RAW_WITH_SOURCE_SCHEMA)
-        .parquet(_stream_path(d, "trip_records"))
-    )
-    q = top_speed_stream.start_hourly_top_speed(trips, lake, _years(spark, d), f"{work}/checkpoint")
-    q.awaitTermination()
-    return top_speed_stream.current_winners(lake).select(*CLEAN_COLUMNS, "max_trip_speed")
+    """The fastest trips of each hour, kept current from a stream of raw trips."""
+    return _stream_winners(spark, d, "speed")
 
+
+def stream_top_tip_trips(spark: SparkSession, d: str) -> DataFrame:
+    """The best-tipped trips of each quarter, kept current from a stream of raw trips."""
+    return _stream_winners(spark, d, "tip")
+
+
+def replace_corrected_files(spark: SparkSession, d: str) -> DataFrame:
+    """Clean trips after landed files were replaced by their corrected redeliveries."""
+    lake = J.bootstrap_lake(spark, fresh_work_folder(spark, "corrections"), d, hide_unfinished=False)
+    J.replace_corrected_files(lake, read_table(spark, d, "feed_lines"), _years(spark, d), QUERY_RUN_TS)
+    return lake.read(J.CLEAN)

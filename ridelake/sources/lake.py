@@ -28,6 +28,7 @@ import datetime as dt
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,21 +238,17 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_segments(spark: SparkSession, segments: list[dict], schema: T.StructType) -> DataFrame:
-    """Union of segments read with ``schema``; plain segments are read in one scan."""
-    plain = [s["path"] for s in segments if not s.get("exclude_files")]
-    parts = []
-    if plain:
-        parts.append(spark.read.schema(schema).parquet(*plain))
+    """Union of segments read with ``schema``, in one scan per list of hidden files."""
+    paths: dict[tuple, list[str]] = {}
     for s in segments:
-        if s.get("exclude_files"):
-            df = spark.read.schema(schema).parquet(s["path"])
-            parts.append(df.where(~F.col("source_file").isin(*s["exclude_files"])))
-    if not parts:
+        paths.setdefault(tuple(s.get("exclude_files", ())), []).append(s["path"])
+    if not paths:
         return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = []
+    for hidden, group in paths.items():
+        df = spark.read.schema(schema).parquet(*group)
+        parts.append(df.where(~F.col("source_file").isin(*hidden)) if hidden else df)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def external_table(spark: SparkSession, path: str, exclude_files=None) -> Change:

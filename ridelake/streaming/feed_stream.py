@@ -1,57 +1,44 @@
-"""Landing feed lines continuously with Structured Streaming.
+"""Landing feed lines in the lake continuously as they arrive.
 
-Lines are parsed by the same projection as the batch landing. Accepted
-records and rejected lines go to two Parquet file sinks; each sink's commit
-log and each query's checkpoint make the output exactly-once, so a stopped
-stream restarted from its checkpoint neither loses nor repeats a line.
-Readers must read the sink folders with Spark, which honours the sink log.
+Each micro-batch is parsed once by the same projection as the batch landing.
+Its accepted records, its rejected lines and its batch id are published in one
+commit, so a stream restarted from its checkpoint neither loses nor repeats a
+line, and cleaning sees streamed rows like all others.
 
-Which files to land depends only on the file name and the landing log, so
-each line is decided on its own as it arrives, in any order.
+A stream cannot know when a file is complete. A later batch landing settles
+that: it lands the lines that are still missing and logs the file as complete.
+From then on the stream passes over lines of that file.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelake.plans import pipeline as J
 from ridelake.sources import feeds
+from ridelake.sources.lake import Lake
 from ridelake.sources.manifest import JobSettings
+from ridelake.streaming.batches import start_batches
+
+PROGRESS = "feed_stream_batch"
 
 
 def landable_lines(lines: DataFrame, landing_log: DataFrame, settings: JobSettings) -> DataFrame:
-    """Lines (streaming or not) of files that fit the manifest and are not landed.
-
-    The landing log is static; the join with it is a stream-static left anti
-    join on the file name.
-    """
-    complete = (
-        landing_log.where(F.col("status") == F.lit("complete")).select("file_name").distinct()
-    )
+    """Lines of files that fit the manifest and are not logged as complete."""
+    complete = landing_log.where(F.col("status") == F.lit("complete")).select("file_name")
     fitting = lines.where(feeds.feed_file_pattern(settings.base_file_name, settings.months))
     return fitting.join(complete, "file_name", "left_anti")
 
 
-def start_feed_ingest(lines: DataFrame, landing_log: DataFrame, settings: JobSettings,
-                      raw_path: str, quarantine_path: str, checkpoint_path: str,
-                      available_now: bool = True, processing_time: str | None = None
-                      ) -> list[StreamingQuery]:
-    """Start the two sink queries (accepted records, quarantine) over a line stream."""
-    parsed = feeds.parse_feed_lines(landable_lines(lines, landing_log, settings))
-    outputs = [
-        ("accepted", feeds.accepted_records(parsed), raw_path),
-        ("rejected", feeds.rejected_lines(parsed), quarantine_path),
-    ]
-    queries = []
-    for name, df, path in outputs:
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoint_path}/{name}")
-            .outputMode("append")
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        elif processing_time:
-            writer = writer.trigger(processingTime=processing_time)
-        queries.append(writer.start())
-    return queries
+def start_feed_ingest(lines: DataFrame, lake: Lake, settings: JobSettings, checkpoint_path: str,
+                      processing_time: str | None = None) -> StreamingQuery:
+    """Start landing a stream of feed lines in ``lake``."""
+
+    def land(batch: DataFrame, progress: dict) -> None:
+        waiting = landable_lines(batch, lake.read(J.LOG), settings)
+        # A stream started anew, with another checkpoint, may deliver lines a second time.
+        if any(key.startswith(PROGRESS) and key not in progress for key in lake.state.meta):
+            waiting = J.without_streamed_lines(lake, waiting)
+        lake.commit(J.write_landing(lake, feeds.parse_feed_lines(waiting), J.STREAMED), progress)
+
+    return start_batches(lines, lake, PROGRESS, land, checkpoint_path, processing_time)

@@ -15,6 +15,9 @@ JOB_QUERIES = {"promote_tip_staging", "promote_speed_staging", "append_tip_detai
                "append_speed_details", "publish_tip_insight", "publish_speed_insight",
                "clean_trips", "mark_tip_processed", "mark_speed_processed"}
 
+# Compared inside DuckDB: too many rows to bring into Python.
+LARGE_RESULTS = {"zone_hour_demand"}
+
 
 def _cases():
     for name in sorted(ORACLE_SQL):
@@ -37,6 +40,11 @@ def test_query_matches_sql(spark, data_root, name, folder):
     d = _data_dir(data_root, folder)
     df = getattr(Q, name)(spark, d)
     con = duck_connection(d, TABLES)
+    if name in LARGE_RESULTS:
+        con.register("got", df.toArrow())
+        want = ORACLE_SQL[name]
+        assert con.sql(f"(FROM got EXCEPT ALL ({want})) UNION ALL (({want}) EXCEPT ALL FROM got)").fetchone() is None
+        return
     got = spark_rows(df)
     want = duck_rows(con, ORACLE_SQL[name], df.columns)
     assert not diff(got, want), diff(got, want)

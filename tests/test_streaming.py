@@ -1,5 +1,6 @@
 """Streams over split, shuffled input equal the batch results, across a restart."""
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -9,12 +10,12 @@ import pytest
 
 from ridelake.operators import cleaning as C
 from ridelake.plans import insights
-from ridelake.schemas import CLEAN_COLUMNS, FEED_LINES_SCHEMA, LANDED_SCHEMA, RAW_WITH_SOURCE_SCHEMA
-from ridelake.sources import feeds
+from ridelake.plans import pipeline as J
+from ridelake.schemas import FEED_LINES_SCHEMA, RAW_WITH_SOURCE_SCHEMA
 from ridelake.sources.lake import Lake
 from ridelake.sources.manifest import job_settings
 from ridelake.sources.tables import read_table, table_path
-from ridelake.streaming import feed_stream, top_speed_stream
+from ridelake.streaming import feed_stream, winners_stream
 from tests.frames import spark_rows
 
 
@@ -37,54 +38,78 @@ def work():
     return tempfile.mkdtemp(prefix="ridelake-stream-test-")
 
 
-def test_feed_stream_equals_batch_landing(spark, data_root, work):
-    d = f"{data_root}/sf0.01"
-    staged, incoming = os.path.join(work, "staged"), os.path.join(work, "in")
-    os.makedirs(staged)
-    os.makedirs(incoming)
-    parts = _split(table_path(d, "feed_lines"), staged, 4, seed=7)
+def _arrive(parts, incoming):
+    os.makedirs(incoming, exist_ok=True)
+    for p in parts:
+        os.rename(p, os.path.join(incoming, os.path.basename(p)))
+
+
+def test_feed_stream_then_batch_landing(spark, data_root, work):
+    d = f"{data_root}/sf0.001"
+    os.makedirs(f"{work}/staged")
+    parts = _split(table_path(d, "feed_lines"), f"{work}/staged", 4, seed=7)
     settings = job_settings(read_table(spark, d, "job_manifest"))
-    log = read_table(spark, d, "landed_files")
+    lines = read_table(spark, d, "feed_lines")
+    streamed = J.bootstrap_lake(spark, f"{work}/streamed", d)
+    batch = J.bootstrap_lake(spark, f"{work}/batch", d)
+    before = streamed.read(J.RAW).count()
 
-    def run():
-        lines = spark.readStream.schema(FEED_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(incoming)
-        for q in feed_stream.start_feed_ingest(lines, log, settings, f"{work}/raw", f"{work}/quarantine",
-                                               f"{work}/checkpoints"):
-            q.awaitTermination()
+    def run(checkpoint):
+        stream = spark.readStream.schema(FEED_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+        feed_stream.start_feed_ingest(stream, streamed, settings, f"{work}/{checkpoint}").awaitTermination()
 
-    for p in parts[:2]:
-        os.rename(p, os.path.join(incoming, os.path.basename(p)))
-    run()
-    for p in parts[2:]:
-        os.rename(p, os.path.join(incoming, os.path.basename(p)))
-    run()  # restart from the same checkpoint
-    run()  # nothing new: no repeats
-    got = spark.read.schema(LANDED_SCHEMA).parquet(f"{work}/raw")
-    batch = feeds.accepted_records(
-        feeds.parse_feed_lines(feed_stream.landable_lines(read_table(spark, d, "feed_lines"), log, settings))
-    )
-    assert got.count() == batch.count()
-    assert spark_rows(got, batch.columns) == spark_rows(batch)
-
-
-def test_top_speed_stream_equals_batch(spark, data_root, work):
-    d = f"{data_root}/sf0.01"
-    staged, incoming = os.path.join(work, "staged"), os.path.join(work, "in")
-    os.makedirs(staged)
-    os.makedirs(incoming)
-    parts = _split(table_path(d, "trip_records"), staged, 3, seed=11)
-    years = [2020]
+    _arrive(parts[:2], f"{work}/in")
+    run("a")
+    _arrive(parts[2:3], f"{work}/in")
+    run("a")  # restart from the same checkpoint
+    landed = streamed.read(J.RAW).count()
+    assert landed > before
+    run("b")  # started anew: the lines come again, the rows do not
+    assert streamed.read(J.RAW).count() == landed
+
+    # The batch landing adds the lines the stream has not seen and completes the files.
+    assert J.land_feeds(streamed, lines, settings) == J.land_feeds(batch, lines, settings)
+    for table in (J.RAW, J.QUARANTINE):
+        assert spark_rows(streamed.read(table)) == spark_rows(batch.read(table))
+    counts = ["file_name", "status", "line_count"]
+    assert spark_rows(streamed.read(J.LOG), counts) == spark_rows(batch.read(J.LOG), counts)
+
+
+@pytest.mark.parametrize("kind", ["speed", "tip"])
+def test_winners_stream_equals_batch(spark, data_root, work, kind, monkeypatch):
+    monkeypatch.setattr(winners_stream, "MERGE_ABOVE", 2)
+    d = f"{data_root}/sf0.001"
+    os.makedirs(f"{work}/staged")
+    parts = _split(table_path(d, "trip_records"), f"{work}/staged", 4, seed=11)
     lake = Lake(spark, f"{work}/lake", new=True)
 
     def run():
-        trips = spark.readStream.schema(RAW_WITH_SOURCE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(incoming)
-        top_speed_stream.start_hourly_top_speed(trips, lake, years, f"{work}/checkpoint").awaitTermination()
+        trips = spark.readStream.schema(RAW_WITH_SOURCE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+        winners_stream.start_winners(trips, lake, [2020], kind, f"{work}/checkpoint").awaitTermination()
 
-    os.rename(parts[0], os.path.join(incoming, os.path.basename(parts[0])))
+    _arrive(parts[:1], f"{work}/in")
     run()
-    for p in parts[1:]:
-        os.rename(p, os.path.join(incoming, os.path.basename(p)))
+    _arrive(parts[1:], f"{work}/in")
     run()
-    got = top_speed_stream.current_winners(lake).select(*CLEAN_COLUMNS, "max_trip_speed")
-    want = insights.top_speed_trips(C.clean_trips(read_table(spark, d, "trip_records"), years))
-    assert spark_rows(got) == spark_rows(want, got.columns)
+    clean = C.clean_trips(read_table(spark, d, "trip_records"), [2020])
+    want = insights.top_speed_trips(clean) if kind == "speed" else insights.top_tip_trips(clean)
+    got = winners_stream.current_winners(lake, kind)
+    assert spark_rows(got, want.columns) == spark_rows(want)
+
+
+def test_late_copy_brings_back_a_beaten_trip(spark, work):
+    """Made-up trips: a late copy with a smaller passenger count replaces the winner and is invalid."""
+    start = dt.datetime(2020, 1, 1, 10)
+
+    def trip(passengers, fare, tip, drop_off):
+        return (1, start, start + dt.timedelta(minutes=20), passengers, 3.0, 1, "N", 1, drop_off, 1,
+                fare, 0.0, 0.0, tip, 0.0, 0.0, 20.0, 0.0, "made-up.csv")
+
+    lake = Lake(spark, f"{work}/lake", new=True)
+    winners = []
+    for rows in ([trip(2, 10.0, 8.0, 2), trip(2, 10.0, 5.0, 3)], [trip(1, 1.0, 8.0, 2)]):
+        spark.createDataFrame(rows, RAW_WITH_SOURCE_SCHEMA).write.mode("append").parquet(f"{work}/in")
+        trips = spark.readStream.schema(RAW_WITH_SOURCE_SCHEMA).parquet(f"{work}/in")
+        winners_stream.start_winners(trips, lake, [2020], "tip", f"{work}/checkpoint").awaitTermination()
+        winners.append([r["DOLocationID"] for r in winners_stream.current_winners(lake, "tip").collect()])
+    assert winners == [[2], [3]]
