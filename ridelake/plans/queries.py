@@ -524,7 +524,8 @@ def _trip_stream(spark, d):
 
 def stream_feed_ingest(spark: SparkSession, d: str) -> DataFrame:
     """The raw trips that a stream of feed lines has landed."""
-    lake = _lake(spark, d, "feed-stream")
+    folder = fresh_work_folder(spark, "feed-stream")
+    lake = J.create_lake(spark, folder, landing_log=read_table(spark, d, "landed_files"))
     lines = (
         spark.readStream.schema(FEED_LINES_SCHEMA)
         .option("maxFilesPerTrigger", 1)

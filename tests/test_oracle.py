@@ -43,7 +43,8 @@ def test_query_matches_sql(spark, data_root, name, folder):
     if name in LARGE_RESULTS:
         con.register("got", df.toArrow())
         want = ORACLE_SQL[name]
-        assert con.sql(f"(FROM got EXCEPT ALL ({want})) UNION ALL (({want}) EXCEPT ALL FROM got)").fetchone() is None
+        differing = con.sql(f"(FROM got EXCEPT ALL ({want})) UNION ALL (({want}) EXCEPT ALL FROM got)")
+        assert not differing.limit(1).fetchall()
         return
     got = spark_rows(df)
     want = duck_rows(con, ORACLE_SQL[name], df.columns)
