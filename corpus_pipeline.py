@@ -19,15 +19,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that an earlier document has."""
-    kept = line_dedup.drop_shared_lines(docs)
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, without the lines that an earlier document has; ``n_chars`` follows the text.
+
+    Null texts become empty.
+    """
+    # The other columns travel as one, so that none can clash with those of the operator.
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
+    kept = line_dedup.drop_shared_lines(docs.select("doc_id", "text", rest))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text")}
+    return kept.select(*(new.get(c, F.col("rest")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document of smallest doc_id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near-duplicates the document of smallest doc_id.
+
+    Rows that share a doc_id are one document and stay or go together; rows
+    without one cannot be told apart and stay.
+    """
+    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -49,3 +49,11 @@ def test_rows_without_ids(spark):
     assert kept == {(5, line), (None, "")}
     assert ring_shards.assign_shards(docs, shards=3).select("shard").distinct().count() == 3
     assert [r.component_id for r in simhash.near_duplicates(docs.where("text is not null")).collect()] == [5, 5]
+
+
+def test_a_new_shard_moves_few_rows(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "'' as text")
+    before, after = (ring_shards.assign_shards(docs, shards=n).select("doc_id", "shard") for n in (8, 9))
+    moved = before.join(after.withColumnRenamed("shard", "new_shard"), "doc_id").where("shard != new_shard")
+    # A ninth of the rows must move; dealing them out anew would move eight ninths.
+    assert 20_000 // 9 <= moved.count() < 20_000 // 3
