@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_CHARS = 10
-# A line that very many documents share is first searched in so many slices of the documents.
-SLICES = 64
+# A line that very many documents share is first searched in so many slices of the documents, each in a task of its own
+# if need be. Slices of rarer lines lie side by side and cost nothing.
+SLICES = 1 << 14
 
 _SPACE = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
