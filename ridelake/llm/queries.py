@@ -8,7 +8,7 @@ tokens and archives.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import byte_bpe, decontamination, line_dedup, quality_model, quality_rules, ring_shards, secret_scan, simhash, url_filter, warc
+from ridelake.llm import byte_bpe, decontamination, digest_index, line_dedup, quality_model, quality_rules, ring_shards, secret_scan, simhash, url_filter, warc
 from ridelake.session import fresh_work_folder
 from ridelake.sources.tables import read_table
 
@@ -90,3 +90,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of each document and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents stay when each text is kept once, by a new index of text digests."""
+    index = digest_index.DigestIndex(spark, fresh_work_folder(spark, "digest-index"))
+    return digest_index.drop_known_texts(read_table(spark, data_dir, "documents"), index, "documents")

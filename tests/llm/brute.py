@@ -137,3 +137,71 @@ def ruled(pages, rules):
 
 def sizes(docs):
     return [(i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in docs]
+
+
+def exact_groups(docs):
+    rows = defaultdict(list)
+    for k, (i, text) in enumerate(docs):
+        rows[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append((i is None, i, k))
+    out = []
+    for text, some in rows.items():
+        first = min(some)
+        out += [(i, first[1], len(some), (none, i, k) == first, sha256(text)) for none, i, k in some]
+    return out
+
+
+def tree(nodes, fan_out=16):
+    """The root over nodes, and per node its siblings left and right, level by level."""
+    paths, own = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        for path, k in zip(paths, own, strict=True):
+            run, place = nodes[k // fan_out * fan_out :][:fan_out], k % fan_out
+            path.append(("".join(run[:place]), "".join(run[place + 1 :])))
+        own = [k // fan_out for k in own]
+        nodes = [sha256("".join(nodes[k : k + fan_out])) for k in range(0, len(nodes), fan_out)]
+    return nodes[0], paths
+
+
+def verified(docs, claimed):
+    """Documents (doc_id, source, lang, n_chars, text) against the root, with ``claimed`` applied to each row."""
+    def leaf(row):
+        return sha256("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in row))
+
+    trees = defaultdict(list)
+    for row in docs:
+        trees[row[1]].append((row[0] is not None, row[0] or 0, leaf(row), leaf(claimed(row))))
+    names = sorted(trees, key=lambda s: (s is not None, (s or "").encode()))
+    grown = [tree([x[2] for x in sorted(trees[name])]) for name in names]
+    root, upper = tree([subroot for subroot, _ in grown])
+    out = []
+    for name, (subroot, paths), above in zip(names, grown, upper, strict=True):
+        for (known, i, node, folded), path in zip(sorted(trees[name]), paths, strict=True):
+            for left, right in path + above:
+                folded = sha256(left + folded + right)
+            out.append((i if known else None, node, subroot, root, sha256("".join(a + b for a, b in path + above)), folded, folded == root))
+    return out
+
+
+def variants(docs, min_letters=6, min_count=5, factor=5):
+    counts = defaultdict(int)
+    for _, text in docs:
+        for word in re.findall("[A-Za-z\u00C0-\u00FF]+", text or ""):
+            counts[word.translate(LOWER)] += 1
+    counts = {w: n for w, n in counts.items() if n >= min_count and len(w) >= min_letters}
+    near, patterns = defaultdict(set), defaultdict(set)
+    for w in counts:
+        for k in range(len(w)):
+            patterns[w[:k], w[k + 1 :]].add(w)
+            if (shorter := w[:k] + w[k + 1 :]) in counts:
+                near[w].add(shorter)
+                near[shorter].add(w)
+    for some in patterns.values():
+        for w in some:
+            near[w] |= some - {w}
+    best = {w: min(near[w], key=lambda x: (-counts[x], x)) for w in counts if near[w]}
+    forms = {w: f for w, f in best.items() if counts[f] >= factor * counts[w]}
+
+    def root(w):
+        return root(forms[w]) if w in forms else w
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
