@@ -27,8 +27,8 @@ FORM_FACTOR = 5
 INLINE_LETTERS = 64
 
 LETTERS = "a-zÀ-ÿ"
-_PIECE = 1 << 20
-_FLUSH = 200_000
+_PIECE = 1 << 18
+_FLUSH = 50_000
 _GAP = re.compile(f"[^{LETTERS}]")
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
@@ -40,7 +40,7 @@ def lower_ascii(text: str) -> str:
 
 
 def pieces(text: str) -> Iterator[str]:
-    """A text in pieces of about a million characters, cut between words, so that lists of words stay short."""
+    """A text in pieces of about a quarter of a million characters, cut between words, so that lists of words stay short."""
     start = 0
     while len(text) - start > _PIECE:
         gap = _GAP.search(text, start + _PIECE)
