@@ -23,6 +23,18 @@ from pyspark.sql import functions as F
 from ridelake.llm.wordblocks import blocks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters and numbers that Unicode got after version 16, or that it has yet to get; for this pattern they are neither.
+NEWER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
 NO_PAIR = 1 << 40
 # Remembered matches and stretches of text in one task, each; beyond that it starts afresh.
 MEMORY_ENTRIES = 100_000
@@ -145,6 +157,12 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.pattern = vocabulary, regex.compile(PATTERN)
+        # The slower pattern is for the rare texts that need it.
+        self.newer, newer = re.compile(f"[{NEWER_CHARACTERS}]"), f"[{NEWER_CHARACTERS}]"
+        exact = PATTERN.replace(r"[^\s\p{L}\p{N}]", rf"(?:[^\s\p{{L}}\p{{N}}]|{newer})")
+        for kind in (r"\p{L}+", r"\p{N}+"):
+            exact = exact.replace(kind, f"(?:(?!{newer}){kind[:-1]})+")
+        self.exact_pattern = regex.compile(exact)
         self.pieces: dict[str, bytes] = {}
         self.stretches: dict[str, bytes] = {}
 
@@ -177,7 +195,7 @@ class Encoder:
         known = [list(map(self.stretches.get, stretches)) for stretches in cut]
         gaps = [[k for k, ids in enumerate(found) if ids is None] for found in known]
         new = {stretches[k] for stretches, missing in zip(cut, gaps, strict=True) for k in missing}
-        matches = {x: self.pattern.findall(x) for x in new}
+        matches = {x: (self.exact_pattern if not x.isascii() and self.newer.search(x) else self.pattern).findall(x) for x in new}
         self._learn_pieces({x for found in matches.values() for x in found if x not in self.pieces})
         learned = {x: b"".join(map(self.pieces.__getitem__, found)) for x, found in matches.items()}
         for stretches, found, missing in zip(cut, known, gaps, strict=True):

@@ -7,11 +7,12 @@ Fingerprints that meet are extended word by word in both directions, which
 gives the exact shared passage. Items shorter than a span are looked up whole.
 
 Documents are never shuffled: the benchmark comes to them, in blocks of bounded
-size, one pass over the documents for each block.
+size, one pass over the documents for each block, of which one is in memory at a time.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm import wordblocks as wb
+from ridelake.llm.worktables import WorkTables
 
 GRAM = 5
 WINDOW = 6
@@ -148,7 +150,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BENC
     Repeated documents are reported alike, repeated items all by their ids;
     items without an id still hit but are not listed. Other columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumns({
         "n_words": F.lit(0).cast("bigint"),
@@ -156,10 +157,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BENC
         "item_ids": F.array().cast("array<bigint>"),
     })
     no_items = BenchmarkIndex(pa.table({"item_id": pa.array([], pa.int64()), "text": pa.array([], pa.string())}))
-    indexes = list(map(context.broadcast, benchmark_blocks(benchmark, block_bytes))) or [context.broadcast(no_items)]
-    for index in indexes:
-        found = found.mapInArrow(_marker(index), f"doc_id {id_type}, text string, {HITS}")
-    return found.drop("text")
+    indexes = benchmark_blocks(benchmark, block_bytes)
+    indexes = chain([next(indexes, no_items)], indexes)
+    return _one_by_one(found, indexes, _marker, f"doc_id {id_type}, text string, {HITS}").drop("text")
+
+
+def _one_by_one(docs: DataFrame, indexes: Iterator[BenchmarkIndex], task, schema) -> DataFrame:
+    """Documents after the ``task`` of every index; with several, each pass is written before the next index is sent."""
+    tables, sent = None, None
+    for k, index in enumerate(indexes):
+        if sent is not None:
+            tables = tables or WorkTables(docs.sparkSession, "benchmark")
+            docs = tables.keep(docs, f"pass-{k}")
+            sent.destroy()
+        sent = docs.sparkSession.sparkContext.broadcast(index)
+        docs = docs.mapInArrow(task(sent), schema)
+    return docs
 
 
 def _marker(index):
@@ -195,10 +208,7 @@ def _marker(index):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BENCHMARK_BLOCK_BYTES) -> DataFrame:
     """The rows of ``docs``, with all their columns, that share no passage with the benchmark."""
-    context = docs.sparkSession.sparkContext
-    for index in map(context.broadcast, benchmark_blocks(benchmark, block_bytes)):
-        docs = docs.mapInArrow(_cleaner(index), docs.schema)
-    return docs
+    return _one_by_one(docs, benchmark_blocks(benchmark, block_bytes), _cleaner, docs.schema)
 
 
 def _cleaner(index):

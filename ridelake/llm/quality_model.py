@@ -22,9 +22,9 @@ from ridelake.llm import wordblocks as wb
 PASSAGE_WORDS = 60
 WORD_BUCKETS = 128
 HIDDEN = 32
-# Bounds of the training sample: documents, and bytes of one document.
+# Bounds of the training sample: documents, and passages of one document, spread evenly over a longer one.
 TRAINING_ROWS = 4000
-TRAINING_TEXT_BYTES = 100_000
+TRAINING_PASSAGES = 32
 ACCEPT_SCORE = 0.7
 
 # Kinds of characters; their neighbourhoods describe the look of a text in any language.
@@ -59,8 +59,9 @@ def passages(block: wb.Block) -> tuple[np.ndarray, np.ndarray]:
     of_byte = np.repeat(np.arange(n), sizes)
     at = np.arange(len(of_byte)) + np.repeat(starts - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes)
     kinds = _KIND[block.data]
-    following = kinds[np.minimum(at + 1, len(kinds) - 1)]
-    shapes = np.bincount((of_byte * _N_KINDS + kinds[at]) * _N_KINDS + following, minlength=n * _N_KINDS**2)
+    following = np.append(kinds[1:], 0)
+    following[block.bounds[1:][np.diff(block.bounds) > 0] - 1] = 0  # the end of a text is like a space
+    shapes = np.bincount((of_byte * _N_KINDS + kinds[at]) * _N_KINDS + following[at], minlength=n * _N_KINDS**2)
 
     bucket = (hashes % np.uint64(WORD_BUCKETS)).astype(np.int64)
     lexical = np.bincount(passage * WORD_BUCKETS + bucket, minlength=n * WORD_BUCKETS)
@@ -79,10 +80,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sum of the rows of each bag; zero for empty bags."""
-    total = np.zeros((len(values) + 1, *values.shape[1:]))
-    np.cumsum(values, axis=0, out=total[1:])
-    return total[bounds[1:]] - total[bounds[:-1]]
+    """Sum of the rows of each bag, whatever lies in others; zero for empty bags."""
+    return _per_bag(np.add, values, bounds)
+
+
+def _per_bag(function: np.ufunc, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    out, filled = np.zeros((len(bounds) - 1, *values.shape[1:])), np.diff(bounds) > 0
+    if filled.any():
+        out[filled] = function.reduceat(values, bounds[:-1][filled], axis=0)
+    return out
 
 
 @dataclass
@@ -101,9 +107,10 @@ class AttentionModel:
         w, x = self.weights, {}
         x["hidden"] = np.tanh(features @ w["encode"][:-1] + w["encode"][-1])
         x["signal"], x["gate"] = np.tanh(x["hidden"] @ w["signal"]), _sigmoid(x["hidden"] @ w["gate"])
-        raw = np.exp(np.clip((x["signal"] * x["gate"]) @ w["attend"], -30, 30))
         x["bag"] = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        x["attention"] = raw / np.maximum(_sums(raw, bounds), 1e-30)[x["bag"]]
+        energy = (x["signal"] * x["gate"]) @ w["attend"]
+        raw = np.exp(energy - _per_bag(np.maximum, energy, bounds)[x["bag"]])
+        x["attention"] = raw / _sums(raw, bounds)[x["bag"]]
         x["document"] = _sums(x["attention"][:, None] * x["hidden"], bounds)
         x["score"] = _sigmoid(x["document"] @ w["out"] + w["bias"])
         return x
@@ -157,22 +164,29 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _spread(first: int, after: int) -> np.ndarray:
+    """Passages ``first`` to ``after - 1``, or as many as training takes, at even distances."""
+    n = after - first
+    return first + np.arange(min(n, TRAINING_PASSAGES)) * n // max(1, min(n, TRAINING_PASSAGES))
+
+
 def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> AttentionModel:
     """Fit the model on up to ``rows`` labelled documents that are not held out.
 
-    They are drawn evenly by a hash of the id. Texts over
-    ``TRAINING_TEXT_BYTES`` are left out of training, so the driver receives a
-    bounded amount. Rows without a 0/1 label are ignored.
+    They are drawn evenly by a hash of the id. Each gives up to
+    ``TRAINING_PASSAGES`` of its passages, so the driver receives a bounded
+    amount (100 MB) however long the texts are. Rows without a 0/1 label are
+    ignored.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
     drawn = usable.select("doc_id", F.col("quality").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "label").limit(rows)
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.octet_length("text") <= TRAINING_TEXT_BYTES)
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in wb.blocks(batch.column("text")):
                 features, bounds = passages(block)
-                bags = [features[a:b].astype(np.float16).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                bags = [features[_spread(a, b)].astype(np.float16).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 columns = {c: batch.column(c).slice(block.first, block.rows) for c in ("doc_id", "label")}
                 yield pa.RecordBatch.from_pydict(columns | {"bag": pa.array(bags, pa.binary())})
 

@@ -161,7 +161,9 @@ def plan_cascade(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
                     began = time.perf_counter()
                     rejected[name] += int(rule(TextStats(block)).sum())
                     seconds[name] += time.perf_counter() - began
-            left = max(0, left - batch.num_rows)
+            left -= batch.num_rows
+            if left <= 0:
+                break
         yield pa.RecordBatch.from_pydict({"measured": [json.dumps([seconds, rejected])]})
 
     seconds, rejected = dict.fromkeys(RULES, 1e-9), dict.fromkeys(RULES, 0)

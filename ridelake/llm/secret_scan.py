@@ -37,6 +37,9 @@ MORE_RULES = (
 RULES = BASE_RULES + MORE_RULES
 
 MOST_STRINGS = 64
+# Matches of a text whose spans are gathered at a time, so that a text with very many takes no time squared.
+_CHUNK = 1000
+_COMMON_FIRST = " etaoinshrdlcumwfgypbvkjxqz"
 
 # One clause: at least one of these sets of trigrams must occur completely.
 Clause = frozenset[frozenset[str]]
@@ -106,11 +109,30 @@ def _row_keys(docs: DataFrame) -> dict[str, Column]:
     return {"_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), "_version": F.xxhash64(docs["text"].cast("string"))}
 
 
-def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
-    """Postings (trigram, _id, _version) of the given lower-case trigrams; case is ignored."""
-    text = F.lower(F.col("text").cast("string"))
-    had = F.array_compact(F.array(*(F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams)))
-    return docs.select(*(c.alias(n) for n, c in _row_keys(docs).items()), F.explode(had).alias("trigram"))
+def rarest(trigrams: frozenset[str]) -> str:
+    """The trigram with the least common letters."""
+    return max(sorted(trigrams), key=lambda t: sum(_COMMON_FIRST.find(c) % len(_COMMON_FIRST) for c in t))
+
+
+def trigram_index(docs: DataFrame, queries: dict[str, list[Clause]]) -> DataFrame:
+    """Postings (trigram, _id, _version) of the lower-case trigrams that the queries ask for; case is ignored.
+
+    Of trigrams that only count together, the rarest is looked for first, and
+    the others only where it is found.
+    """
+    # Exploding an array of one keeps the text from being lower-cased anew for every trigram.
+    lower = F.explode(F.array(F.lower(F.col("text").cast("string")))).alias("lower")
+    texts = docs.select(*(c.alias(n) for n, c in _row_keys(docs).items()), lower)
+
+    def found(trigram: str) -> Column:
+        return F.when(F.contains("lower", F.lit(trigram)), F.lit(trigram))
+
+    together: dict[str, set[str]] = {}
+    for some in {some for query in queries.values() for clause in query for some in clause}:
+        together.setdefault(rarest(some), set()).update(some)
+    none = F.array().cast("array<string>")
+    had = [F.when(F.contains("lower", F.lit(first)), F.array(*map(found, sorted(some)))).otherwise(none) for first, some in sorted(together.items())]
+    return texts.select("_id", "_version", F.explode(F.array_distinct(F.array_compact(F.concat(*had)))).alias("trigram"))
 
 
 def candidates(index: DataFrame, queries: dict[str, list[Clause]]) -> DataFrame:
@@ -139,7 +161,7 @@ def _spans(text: Column, number: int, rule: SecretRule) -> Column:
         F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, 0).alias("match"),
         F.regexp_extract_all(text, pattern, rule.group).alias("value"),
     )
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPANS).alias("spans"))
+    none = F.array().cast(_SPANS)
 
     def step(seen: Column, part: Column) -> Column:
         begin = seen["at"] + F.char_length(part["gap"])
@@ -148,7 +170,13 @@ def _spans(text: Column, number: int, rule: SecretRule) -> Column:
         long_enough = F.char_length(part["value"]) >= rule.least
         return F.struct(after.alias("at"), F.when(long_enough, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
-    found = F.aggregate(parts, start, step, lambda seen: seen["spans"])
+    def gather(seen: Column, chunk: Column) -> Column:
+        start = F.struct(seen["at"].alias("at"), none.alias("spans"))
+        return F.aggregate(chunk, start, step, lambda new: F.struct(new["at"].alias("at"), F.concat(seen["spans"], F.array(new["spans"])).alias("spans")))
+
+    chunks = F.transform(F.sequence(F.lit(0), F.floor(F.size(parts) / _CHUNK).cast("int")), lambda k: F.slice(parts, k * _CHUNK + 1, F.lit(_CHUNK)))
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{_SPANS}>").alias("spans"))
+    found = F.aggregate(chunks, start, gather, lambda seen: F.flatten(seen["spans"]))
     return F.when(F.regexp_like(text, pattern), found).otherwise(F.array().cast(_SPANS))
 
 
@@ -162,8 +190,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumns(_row_keys(rows))
     if queries:
-        trigrams = sorted({t for query in queries.values() for clause in query for some in clause for t in some})
-        rows = rows.join(candidates(trigram_index(rows, trigrams), queries), ["_id", "_version"], "left")
+        rows = rows.join(candidates(trigram_index(rows, queries), queries), ["_id", "_version"], "left")
 
     def searched(number: int, rule: SecretRule) -> Column:
         spans = _spans(F.col("text"), number, rule)

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from ridelake.llm.worktables import WorkTables
 
 DAMPING = 0.85
-MAX_ROUNDS = 30
-# A round that moves less than this share of all units is the last.
+# A round that moves less than this share of all units is the last. Damping brings every graph there, in 43 rounds at most.
 TOLERANCE = 0.001
 # A host is blocked if its distrust exceeds its trust by more than this for each of its pages.
 BLOCK_MARGIN = 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>:]+)"""
+_LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
 Rule = tuple[str, str]
 RULES: tuple[Rule, ...] = (
@@ -76,15 +75,15 @@ def spread_trust(seeds: DataFrame, links: DataFrame, tables: WorkTables) -> Data
     ))
     moving = seeds.select("host", units.alias("own")).select("host", "own.*").where("units > 0")
     arrived, start = [moving], moving.agg(F.sum("units")).first()[0] or 0.0
-    for k in range(MAX_ROUNDS):
+    still = start
+    while still > TOLERANCE * start:
         moving = (
             moving.withColumnRenamed("host", "giver").join(steps, ["good", "giver"])
             .groupBy("host", "good").agg((DAMPING * F.sum(F.col("units") * F.col("share"))).alias("units"))
         )
-        moving = tables.keep(moving, f"round-{k}")
+        moving = tables.keep(moving, f"round-{len(arrived)}")
         arrived.append(moving)
-        if (moving.agg(F.sum("units")).first()[0] or 0.0) <= TOLERANCE * start:
-            break
+        still = moving.agg(F.sum("units")).first()[0] or 0.0
     everything = arrived[0]
     for part in arrived[1:]:
         everything = everything.unionByName(part)

@@ -113,6 +113,56 @@ def secrets(docs):
     return out
 
 
+MORE = (("github", re.compile(r"gh[opsu]_[A-Za-z0-9]+"), lambda m: len(m[0]) >= 40), ("private_key", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----"), bool))
+
+
+def secret_spans(docs):
+    rules = BASE + MORE
+    out = []
+    for i, text in docs:
+        found = sorted((m.start(), n, m.end()) for n, (_, p, ok) in enumerate(rules) for m in p.finditer(text or "") if ok(m))
+        out.append((i, ",".join(f"{rules[n][0]}:{a}:{b}" for a, n, b in found)))
+    return out
+
+
+def trust(seeds, links, damping=0.85, tolerance=0.001):
+    """Trust along links and distrust against them, from (host, trust, distrust) and (src, dst, pages)."""
+    moving = {(good, h): n for h, *units in seeds for good, n in zip((True, False), units, strict=True) if n}
+    steps = defaultdict(dict)
+    for src, dst, n in links:
+        steps[True, src][dst] = steps[False, dst][src] = n
+    total, start = defaultdict(float, moving), sum(moving.values())
+    while sum(moving.values()) > tolerance * start:
+        after = defaultdict(float)
+        for (good, h), units in moving.items():
+            for other, n in steps[good, h].items():
+                after[good, other] += damping * units * n / sum(steps[good, h].values())
+        moving = after
+        for key, units in moving.items():
+            total[key] += units
+    return total
+
+
+def ring(docs, stretches, shards, cell_of):
+    """Plain placing on a ring: each shard takes its own rows up to its share, what is left goes on clockwise."""
+    share = [len(docs) // shards + (s < len(docs) % shards) for s in range(shards)]
+    by_stretch = [[i for i in sorted(docs, key=cell_of) if x["first"] <= cell_of(i)[0] <= x["last"]] for x in stretches]
+    placed, left = {}, []
+    for k, rows in enumerate(by_stretch):
+        for i in rows:
+            if share[stretches[k]["shard"]]:
+                share[stretches[k]["shard"]] -= 1
+                placed[i] = stretches[k]["shard"]
+            else:
+                left.append((k, i))
+    for k, i in left:
+        while not share[stretches[k]["shard"]]:
+            k = (k + 1) % len(stretches)
+        share[stretches[k]["shard"]] -= 1
+        placed[i] = stretches[k]["shard"]
+    return placed
+
+
 def archived(pages):
     last = {}
     for i, _, html in pages:

@@ -63,6 +63,7 @@ def test_archives(spark, folder):
 def test_secrets(spark, folder):
     found = queries.document_secrets(spark, folder)
     assert rows(found, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == Counter(brute.secrets(documents(spark, folder)))
+    assert rows(found, "doc_id", "spans") == Counter(brute.secret_spans(documents(spark, folder)))
 
 
 def test_benchmark_overlap(spark, folder):
