@@ -5,12 +5,13 @@ a source file or month holding a third of all rows still reduces to one
 partial row per task before the shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import metrics as M
 from ridelake.functions import rules as R
 from ridelake.operators.cleaning import filter_years, kept_trips
+from ridelake.operators.fleet import hour_start
 from ridelake.schemas import HOUR_COLUMNS, KEY_COLUMNS, RAW_COLUMNS, SPEED_GROUP
 from ridelake.session import cut_lineage
 
@@ -206,12 +207,6 @@ def review_speed_winners(clean: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def _hour_start(time: str) -> Column:
-    """First instant of the clock hour, built from its parts so that no time zone plays a role."""
-    parts = [part(time) for part in (F.year, F.month, F.dayofmonth, F.hour)]
-    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
-
-
 def zone_hour_demand(clean: DataFrame) -> DataFrame:
     """Pickups and drop-offs of every zone in every hour, quiet hours included.
 
@@ -221,8 +216,8 @@ def zone_hour_demand(clean: DataFrame) -> DataFrame:
     """
     ends = F.explode(
         F.array(
-            F.struct(F.col("PULocationID").alias("zone_id"), _hour_start(M.PICKUP).alias("hour_start"), F.lit(1).alias("pickup")),
-            F.struct(F.col("DOLocationID").alias("zone_id"), _hour_start(M.DROPOFF).alias("hour_start"), F.lit(0).alias("pickup")),
+            F.struct(F.col("PULocationID").alias("zone_id"), hour_start(M.PICKUP).alias("hour_start"), F.lit(1).alias("pickup")),
+            F.struct(F.col("DOLocationID").alias("zone_id"), hour_start(M.DROPOFF).alias("hour_start"), F.lit(0).alias("pickup")),
         )
     )
     # Read three times below, and small: one row per zone and busy hour.

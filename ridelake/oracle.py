@@ -284,6 +284,54 @@ LEFT JOIN p d ON d.zone_id = z.zone_id AND d.hour_start = h.hour_start - INTERVA
 LEFT JOIN p w ON w.zone_id = z.zone_id AND w.hour_start = h.hour_start - INTERVAL 168 HOUR
 """
 
+TRIPS_UNDER_WAY = f"""
+WITH trips AS (SELECT PULocationID AS zone_id, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM ({CLEAN}) c),
+zones AS (SELECT zone_id, p, d FROM trips UNION ALL SELECT NULL, p, d FROM trips),
+moments AS (
+  SELECT zone_id, p AS t FROM zones
+  UNION SELECT zone_id, t FROM (SELECT zone_id, d, unnest(generate_series(date_trunc('hour', p) + INTERVAL 1 HOUR, d, INTERVAL 1 HOUR)) AS t FROM zones) WHERE t < d
+),
+levels AS (
+  SELECT m.zone_id, m.t, count(*) AS n, count(*) FILTER (WHERE z.p < m.t - INTERVAL 1 DAY) AS long
+  FROM moments m JOIN zones z ON coalesce(m.zone_id, -1) = coalesce(z.zone_id, -1) AND z.p <= m.t AND m.t < z.d GROUP BY ALL
+)
+SELECT zone_id, date_trunc('hour', t) AS hour_start, n AS most_under_way, t AS peak_at, long AS over_a_day FROM levels
+QUALIFY row_number() OVER (PARTITION BY zone_id, date_trunc('hour', t) ORDER BY n DESC, t) = 1
+"""
+
+FARE_OUTLIERS = f"""
+SELECT {", ".join(KEY)}, RatecodeID, trip_distance, fare_amount, usual_fare, comparable_trips FROM (
+  SELECT *, median(fare_amount) OVER kind AS usual_fare, count(*) OVER kind AS comparable_trips
+  FROM (SELECT *, {bround("trip_distance", 1)} AS tenths FROM ({CLEAN}) c) t WINDOW kind AS (PARTITION BY RatecodeID, tenths)
+) WHERE comparable_trips >= 10 AND (fare_amount > 2 * usual_fare OR fare_amount < usual_fare / 2)
+"""
+
+COLUMN_TYPES = ["int", "time", "time", "int", "double", "int", "text", "int", "int", "int"] + ["double"] * 8
+INFER_FEED_SCHEMA = f"""
+WITH lines AS (SELECT file_name, line_number, regexp_replace(line, '\\r\\z', '') AS line FROM feed_lines),
+records AS (SELECT file_name, line_number, string_split(line, ',') AS f FROM lines WHERE line NOT IN ('', '{",".join(RAW)}') AND len(string_split(line, ',')) = 18),
+fields AS (SELECT file_name, line_number, unnest(range(1, 19)) AS position, trim(unnest(f), ' ') AS v FROM records),
+cleaned AS (SELECT * REPLACE (nullif(CASE WHEN len(v) >= 2 AND v LIKE '"%"' THEN trim(v[2:-2], ' ') ELSE v END, '') AS v) FROM fields),
+typed AS (
+  SELECT *, v IS NULL OR (regexp_full_match(v, '-?[0-9]+') AND try_cast(v AS INT) IS NOT NULL) AS is_int,
+    v IS NULL OR (regexp_full_match(v, '-?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL) AS is_bigint,
+    v IS NULL OR regexp_full_match(v, '-?[0-9]+(\\.[0-9]+)?') AS is_double,
+    v IS NULL OR (regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') AND try_strptime(v, '%Y-%m-%d %H:%M:%S') IS NOT NULL) AS is_time
+  FROM cleaned
+),
+judged AS (SELECT *, NOT CASE {COLUMN_TYPES}[position] WHEN 'int' THEN is_int WHEN 'double' THEN is_double WHEN 'time' THEN is_time ELSE true END AS misfit FROM typed),
+found AS (
+  SELECT position, CASE WHEN count(v) = 0 THEN 'string' WHEN bool_and(is_int) THEN 'int' WHEN bool_and(is_bigint) THEN 'bigint'
+      WHEN bool_and(is_double) THEN 'double' WHEN bool_and(is_time) THEN 'timestamp' ELSE 'string' END AS inferred_type,
+    count(*) FILTER (WHERE v IS NULL) / count(*) AS null_share, count(*) FILTER (WHERE misfit) AS misfits,
+    min((file_name, line_number)) FILTER (WHERE misfit) AS first
+  FROM judged GROUP BY position
+)
+SELECT CAST(p AS INT) AS position, {RAW}[p] AS column_name, coalesce(inferred_type, 'string') AS inferred_type, null_share,
+  coalesce(misfits, 0) AS misfits, first[1] AS misfit_file, first[2] AS misfit_line
+FROM range(1, 19) r(p) LEFT JOIN found ON position = p
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "trip_key": f"""SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
         CAST(VendorID AS VARCHAR) || strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S')
@@ -341,6 +389,9 @@ ORACLE_SQL: dict[str, str] = {
     "audit_serving_tables": AUDIT_SERVING_TABLES,
     "review_speed_winners": REVIEW_SPEED_WINNERS,
     "zone_hour_demand": ZONE_HOUR_DEMAND,
+    "trips_under_way": TRIPS_UNDER_WAY,
+    "fare_outliers": FARE_OUTLIERS,
+    "infer_feed_schema": INFER_FEED_SCHEMA,
     "rejected_trip_reasons": REJECTED_REASONS,
     "validity_by_month": VALIDITY_BY_MONTH,
     "duplicate_trip_report": DUPLICATE_TRIP_REPORT,

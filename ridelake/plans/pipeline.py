@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.operators import promotion as P
 from ridelake.operators import staging as S
 from ridelake.operators.cleaning import filter_years, kept_trips
+from ridelake.operators.compaction import lay_in_files
 from ridelake.plans import insights
 from ridelake.schemas import (
     CLEAN_COLUMNS,
@@ -256,7 +257,7 @@ def replace_corrected_files(lake: Lake, lines: DataFrame, years, run_ts=None) ->
     pickup_date = F.to_date("tpep_pickup_datetime")
     found = filter_years(touched, years).select(pickup_date.alias("d")).distinct().collect()
     dates = sorted(r["d"] for r in found)
-    rows = read_segments(lake.spark, changes[RAW].segments, LANDED_SCHEMA).where(pickup_date.isin(*dates))
+    rows = read_segments(lake.spark, changes[RAW].segments, LANDED_SCHEMA).where(on_dates(dates))
     kept = kept_trips(rows, years)
     kept_change = lake.write(KEPT, kept, key_column="trip_date")
     keys = [str(x) for x in dates]
@@ -266,6 +267,15 @@ def replace_corrected_files(lake: Lake, lines: DataFrame, years, run_ts=None) ->
     return files
 
 
+def on_dates(dates: list[dt.date]) -> Column:
+    """Pickup on one of ``dates``; the range from the first to the last lets the scan skip other files."""
+    if not dates:
+        return F.lit(False)
+    pickup, day = F.col("tpep_pickup_datetime"), dt.timedelta(days=1)
+    first, after = (F.lit(x).cast("timestamp_ntz") for x in (min(dates), max(dates) + day))
+    return (pickup >= first) & (pickup < after) & F.to_date(pickup).isin(*dates)
+
+
 def append_change(lake: Lake, name: str, df: DataFrame) -> Change:
     """Write ``df`` as a new segment of table ``name``, to be published by a commit.
 
@@ -283,6 +293,26 @@ def append_change(lake: Lake, name: str, df: DataFrame) -> Change:
     return Change("append", ch.segments, None if lake.has_table(name) else df.schema)
 
 
+def compact_raw_trips(lake: Lake, files: int = 6) -> None:
+    """Rewrite the raw trips into ``files`` even files, ordered so that filters on pickup time and zone skip most data.
+
+    The new files take the place of the old in one commit, after they are
+    written; a job that stops before leaves the table as it was. Rows that a
+    stream landed stay apart, as a later landing looks for them. Rows that the
+    clean trips have yet to take in are left for the next compaction.
+    """
+    taken_in = set(lake.meta("clean_raw_segments", []))
+    waiting = [x for x in lake.segments(RAW) if lake.has_table(KEPT) and x["path"] not in taken_in]
+    segments = [x for x in lake.segments(RAW) if x not in waiting]
+    compacted = []
+    for key in sorted({x.get("key", "") for x in segments}):
+        old = read_segments(lake.spark, [x for x in segments if x.get("key", "") == key], lake.schema(RAW))
+        written = lake.write(RAW, lay_in_files(old, ["tpep_pickup_datetime", "PULocationID"], files))
+        compacted += [x | ({"key": key} if key else {}) for x in written.segments]
+    meta = {"clean_raw_segments": sorted(x["path"] for x in compacted)} if lake.has_table(KEPT) else {}
+    lake.commit({RAW: Change("replace", compacted + waiting)}, meta)
+
+
 # ------------------------------------------------------------------- cleaning
 
 

@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 from ridelake.functions import metrics as M
 from ridelake.functions import rules as R
 from ridelake.operators import cleaning as C
+from ridelake.operators import fleet, reports, suspects
 from ridelake.operators import lookups as L
 from ridelake.operators import promotion as P
-from ridelake.operators import reports
 from ridelake.operators import staging as S
 from ridelake.plans import insights
 from ridelake.plans import pipeline as J
 from ridelake.schemas import (
     CLEAN_COLUMNS,
     FEED_LINES_SCHEMA,
+    KEY_COLUMNS,
     LANDED_SCHEMA,
     RAW_COLUMNS,
     RAW_WITH_SOURCE_SCHEMA,
@@ -37,7 +38,7 @@ from ridelake.schemas import (
     TIP_STAGING_COLUMNS,
 )
 from ridelake.session import cut_lineage, fresh_work_folder
-from ridelake.sources import feeds
+from ridelake.sources import feeds, inference
 from ridelake.sources.lake import Lake, read_segments
 from ridelake.sources.manifest import DEFAULT_MANIFEST, job_settings, read_job_manifest
 from ridelake.sources.tables import read_table, table_path
@@ -198,11 +199,11 @@ def enforce_staging_schema(spark: SparkSession, d: str) -> DataFrame:
 
 
 def window_max_tip(spark: SparkSession, d: str) -> DataFrame:
-    return insights.window_max_tip(_clean(spark, d), _years(spark, d))
+    return insights.window_max_tip(cut_lineage(_clean(spark, d)), _years(spark, d))
 
 
 def window_max_speed(spark: SparkSession, d: str) -> DataFrame:
-    return insights.window_max_speed(_clean(spark, d), _years(spark, d))
+    return insights.window_max_speed(cut_lineage(_clean(spark, d)), _years(spark, d))
 
 
 def top_tip_trips(spark: SparkSession, d: str) -> DataFrame:
@@ -449,6 +450,11 @@ def parse_timestamps(spark: SparkSession, d: str) -> DataFrame:
     return feeds.parse_timestamps(read_table(spark, d, "feed_lines"))
 
 
+def infer_feed_schema(spark: SparkSession, d: str) -> DataFrame:
+    """The type that fits all delivered values of each column, and where values break the raw schema."""
+    return inference.infer_feed_schema(read_table(spark, d, "feed_lines"))
+
+
 def ingest_monthly_feeds(spark: SparkSession, d: str) -> DataFrame:
     lake = _lake(spark, d, "ingest")
     before = {s["path"] for s in lake.segments(J.RAW)}
@@ -510,6 +516,17 @@ def zone_hour_demand(spark: SparkSession, d: str) -> DataFrame:
     return reports.zone_hour_demand(_clean(spark, d))
 
 
+def trips_under_way(spark: SparkSession, d: str) -> DataFrame:
+    """The most trips under way at once in each hour, per pickup zone and city-wide, to judge the fleet needed."""
+    return fleet.trips_under_way(_clean(spark, d))
+
+
+def fare_outliers(spark: SparkSession, d: str) -> DataFrame:
+    """Trips charged far more or less than trips of the same rate and length usually cost."""
+    clean = _clean(spark, d).select(*KEY_COLUMNS, "RatecodeID", "trip_distance", "fare_amount")
+    return suspects.fare_outliers(cut_lineage(clean))
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -7,6 +7,11 @@ of lines in its file's earlier blocks plus its place in its own block.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelake.session import cut_lineage
+
+# Blocks whose line counts are sent to every task (about 100 MB); that is over 100 TB of files in blocks of 128 MB.
+BROADCAST_BLOCKS = 1_000_000
+
 
 def file_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names (``file_name``) of the files in ``folder``, without reading them."""
@@ -31,6 +36,8 @@ def numbered_lines(spark: SparkSession, paths: list[str], work_path: str) -> Dat
     lines = spark.read.parquet(work_path)
     blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first_place"), F.count("*").alias("n"))
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("lines_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    offsets = cut_lineage(blocks.withColumn("lines_before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    if offsets.count() <= BROADCAST_BLOCKS:
+        offsets = F.broadcast(offsets)  # so that no line is shuffled
     number = F.col("lines_before") + F.col("place") - F.col("first_place") + 1
     return lines.join(offsets, ["file_name", "block"]).select("file_name", number.alias("line_number"), "line")

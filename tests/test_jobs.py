@@ -157,3 +157,12 @@ def test_save_refuses_blank_names_and_empty_results(spark):
     with pytest.raises(ValueError):
         save_table_guarded(spark.range(0), "empty_result", "parquet", "overwrite")
     assert not spark.catalog.tableExists("empty_result")
+
+
+def test_corrections_read_only_the_dates_they_touch(spark, data_root):
+    raw = read_table(spark, f"{data_root}/sf0.001", "trip_records")
+    days = [dt.date(2020, 1, 31), dt.date(2020, 2, 2)]
+    found = raw.where(J.on_dates(days))
+    assert "GreaterThanOrEqual(tpep_pickup_datetime,2020-01-31T00:00" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == raw.where(F.to_date("tpep_pickup_datetime").isin(days)).count() > 0
+    assert raw.where(J.on_dates([])).isEmpty()
