@@ -170,25 +170,36 @@ def rename_for_response(tip_summary: DataFrame, speed_summary: DataFrame) -> Dat
     return tips.unionByName(speeds)
 
 
-# ----------------------------------------------------------------- requests
+def tip_documents(values: DataFrame, *by: str) -> DataFrame:
+    """The tip response for each group of values (``key`` a quarter): flat for one, nested for several."""
+    entry = F.struct(F.col("key").alias("quarter"), round_to_int("value").alias("maxTipPercentage"))
+    nested = values.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("maxTipPercentages"))
+    flat = F.to_json(F.struct(F.col("maxTipPercentages")[0]["maxTipPercentage"].alias("maxTipPercentage")))
+    response = F.when(F.size("maxTipPercentages") == 1, flat).otherwise(F.to_json(F.struct("maxTipPercentages")))
+    return nested.select(*by, response.alias("response"))
 
 
-def batch_lookup(requests: DataFrame, tip_summary: DataFrame, speed_summary: DataFrame) -> DataFrame:
-    """Status and JSON response for every request, in one job.
+def speed_documents(values: DataFrame, *by: str) -> DataFrame:
+    """The speed response for each group of values (``key`` an hour from 0 to 23)."""
+    entry = F.struct(one_based_hour("key").alias("hour"), round_to_int("value").alias("maxSpeed"))
+    nested = values.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("tripSpeeds"))
+    return nested.select(*by, F.to_json(F.struct("tripSpeeds")).alias("response"))
 
-    Kind must be exactly 'tip' or 'speed'. Tip requests use year and an
-    optional quarter; speed requests use year, month and day, where an
-    absent month or day means 1. Parameters of the other kind are ignored.
-    """
+
+# ----------------------------------------------------------------- requests
+
+
+def usable_requests(requests: DataFrame, *keep: str) -> DataFrame:
+    """Every request with the numbers it asks for: of a quarter (tq), a year (ty) or a day (sd); all NULL if unusable."""
     kind = F.col("kind")
     is_tip = F.coalesce(kind == F.lit("tip"), F.lit(False))
     is_speed = F.coalesce(kind == F.lit("speed"), F.lit(False))
     year_ok = F.col("trip_year").isNotNull() & is_digits("trip_year")
     tip_ok = is_tip & year_ok & _optional_ok("trip_quarter")
     speed_ok = is_speed & year_ok & _optional_ok("trip_month") & _optional_ok("trip_day")
-
-    req = requests.select(
+    return requests.select(
         "request_id",
+        *keep,
         F.when(tip_ok & F.col("trip_quarter").isNotNull(), digits_value("trip_year")).alias("tq_year"),
         F.when(tip_ok & F.col("trip_quarter").isNotNull(), digits_value("trip_quarter")).alias("tq_quarter"),
         F.when(tip_ok & F.col("trip_quarter").isNull(), digits_value("trip_year")).alias("ty_year"),
@@ -196,6 +207,16 @@ def batch_lookup(requests: DataFrame, tip_summary: DataFrame, speed_summary: Dat
         F.when(speed_ok, F.coalesce(digits_value("trip_month"), F.lit(1).cast("long"))).alias("sd_month"),
         F.when(speed_ok, F.coalesce(digits_value("trip_day"), F.lit(1).cast("long"))).alias("sd_day"),
     )
+
+
+def batch_lookup(requests: DataFrame, tip_summary: DataFrame, speed_summary: DataFrame) -> DataFrame:
+    """Status and JSON response for every request, in one job.
+
+    Kind must be exactly 'tip' or 'speed'. Tip requests use year and an
+    optional quarter; speed requests use year, month and day, where an
+    absent month or day means 1. Parameters of the other kind are ignored.
+    """
+    req = usable_requests(requests)
     tq = tip_quarter_responses(tip_summary).withColumnRenamed("response", "r_tq")
     ty = tip_year_responses(tip_summary).withColumnRenamed("response", "r_ty")
     sd = speed_day_responses(speed_summary).withColumnRenamed("response", "r_sd")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import metrics as M
 from ridelake.functions import rules as R
 from ridelake.operators import cleaning as C
-from ridelake.operators import fleet, reports, suspects
+from ridelake.operators import fleet, history, reports, suspects
 from ridelake.operators import lookups as L
 from ridelake.operators import promotion as P
 from ridelake.operators import staging as S
@@ -424,6 +424,12 @@ def batch_lookup(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def replay_lookups(spark: SparkSession, d: str) -> DataFrame:
+    """What each past lookup was answered from the summaries of its time, and whether later loads have changed it."""
+    tables = (read_table(spark, d, name) for name in ("tip_summary", "speed_summary", "tip_staging", "speed_staging"))
+    return history.replay_lookups(read_table(spark, d, "lookup_requests"), history.response_versions(*tables))
+
+
 def speed_rollup_lookup(spark: SparkSession, d: str) -> DataFrame:
     return L.speed_rollup_lookup(read_table(spark, d, "lookup_requests"), read_table(spark, d, "speed_summary"))
 

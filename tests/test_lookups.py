@@ -1,7 +1,11 @@
 """Lookups on summaries made up for the tests, and the estimate of distinct trips."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from ridelake.operators import history
 from ridelake.operators import lookups as L
 from ridelake.operators import reports
 from ridelake.plans import queries as Q
@@ -36,3 +40,36 @@ def test_distinct_trips_are_estimated_within_two_percent(spark, data_root):
 def test_group_maxima_deduplicate_trips_once(spark, data_root, query):
     plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" not in plan  # the trips that it reads twice are stored
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_replayed_lookups_equal_lookups_at_that_time(spark, data_root, folder):
+    """Summaries rebuilt for a few moments answer like the replay."""
+    tables = {n: spark.read.parquet(f"{data_root}/{folder}/{n}.parquet") for n in ("tip_summary", "speed_summary", "tip_staging", "speed_staging", "lookup_requests")}
+    kinds = {"tip": (["trip_year", "trip_quarter"], "max_tip_pctg"), "speed": (["trip_year", "trip_month", "trip_day_of_month", "trip_hour_of_day"], "max_trip_speed")}
+    published = {}
+    for kind, (keys, value) in kinds.items():
+        columns = [*keys, value, "LastUpdatedTime"]
+        rows = tables[f"{kind}_summary"].select(columns).collect() + tables[f"{kind}_staging"].where("processed_status = 'Y'").select(columns).collect()
+        published[kind] = sorted(rows, key=lambda r: (r[-1], r[-2]))
+
+    def summaries(moment):
+        last = {kind: {tuple(r[:-2]): r[-2] for r in rows if moment is None or r[-1] <= moment} for kind, rows in published.items()}
+        speeds = [(None, dt.date(y, m, d), y, m, d, h, v) for (y, m, d, h), v in last["speed"].items()]
+        return spark.createDataFrame([(*k, v) for k, v in last["tip"].items()], L._TIP_SUMMARY_MIN_SCHEMA), spark.createDataFrame(speeds, L._SPEED_SUMMARY_MIN_SCHEMA)
+
+    def answers(requests, moment):
+        return {r.request_id: (r.status, r.response) for r in L.batch_lookup(requests, *summaries(moment)).collect()}
+
+    requests = tables["lookup_requests"]
+    found = {r.request_id: r for r in Q.replay_lookups(spark, f"{data_root}/{folder}").collect()}
+    assert len(found) == requests.count()
+    now, times = answers(requests, None), sorted({r[-1] for rows in published.values() for r in rows})
+    moments = [requests.selectExpr(f"percentile_approx(requested_at, {share})").first()[0] for share in (0.0, 0.5, 1.0)] + times[:: len(times) // 2]
+    for moment in moments:
+        # All requests as if made at that moment.
+        then = answers(requests, moment)
+        moved = requests.withColumn("requested_at", F.lit(moment.isoformat()).cast("timestamp_ntz"))
+        versions = history.response_versions(*(tables[n] for n in ("tip_summary", "speed_summary", "tip_staging", "speed_staging")))
+        replayed = {r.request_id: (r.status, r.response, r.changed) for r in history.replay_lookups(moved, versions).collect()}
+        assert replayed == {k: (*then[k], then[k] != now[k]) for k in then}
