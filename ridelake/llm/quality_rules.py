@@ -147,9 +147,9 @@ def _alive(stats: TextStats, order: Iterable[str]) -> np.ndarray:
 def plan_cascade(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Order the rules by rejections per second on about ``sample_rows`` documents.
 
-    They come from the first rows of a few partitions, which are all that Spark
-    reads for this. The sample only sets the order in which rules run. Rules
-    that reject nothing there come last, the cheapest first.
+    They are the first rows of a few partitions, of which Spark reads a batch or
+    so for this. The sample only sets the order in which rules run. Rules that
+    reject nothing there come last, the cheapest first.
     """
     rows_each = max(1, sample_rows // SAMPLE_PARTITIONS)
 
