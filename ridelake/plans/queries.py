@@ -28,7 +28,6 @@ from ridelake.operators import staging as S
 from ridelake.plans import insights
 from ridelake.plans import pipeline as J
 from ridelake.schemas import (
-    CLEAN_COLUMNS,
     FEED_LINES_SCHEMA,
     KEY_COLUMNS,
     LANDED_SCHEMA,
