@@ -284,6 +284,25 @@ LEFT JOIN p d ON d.zone_id = z.zone_id AND d.hour_start = h.hour_start - INTERVA
 LEFT JOIN p w ON w.zone_id = z.zone_id AND w.hour_start = h.hour_start - INTERVAL 168 HOUR
 """
 
+UNUSUAL_DEMAND_HOURS = f"""
+WITH series AS (SELECT zone_id, hour_start, pickups, dayofweek(hour_start) AS day, hour(hour_start) AS hour FROM ({ZONE_HOUR_DEMAND}) z),
+usual AS (SELECT *, median(pickups) OVER (PARTITION BY zone_id, day, hour) AS usual_pickups FROM series),
+rated AS (SELECT *, median(abs(pickups - usual_pickups)) OVER (PARTITION BY zone_id, day, hour) AS usual_distance FROM usual),
+unusual AS (
+  SELECT *, (pickups - usual_pickups) / greatest(1.4826 * usual_distance, sqrt(greatest(usual_pickups, 1))) AS score
+  FROM rated WHERE abs(score) >= 5
+),
+starts AS (
+  SELECT u.* FROM unusual u LEFT JOIN unusual b
+  ON b.zone_id = u.zone_id AND b.hour_start = u.hour_start - INTERVAL 1 HOUR AND sign(b.score) = sign(u.score)
+  WHERE b.zone_id IS NULL
+)
+SELECT u.zone_id, u.hour_start, u.pickups, u.usual_pickups, u.usual_distance, u.score,
+       (SELECT max(s.hour_start) FROM starts s
+        WHERE s.zone_id = u.zone_id AND sign(s.score) = sign(u.score) AND s.hour_start <= u.hour_start) AS since
+FROM unusual u
+"""
+
 TRIPS_UNDER_WAY = f"""
 WITH trips AS (SELECT PULocationID AS zone_id, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM ({CLEAN}) c),
 zones AS (SELECT zone_id, p, d FROM trips UNION ALL SELECT NULL, p, d FROM trips),
@@ -389,6 +408,7 @@ ORACLE_SQL: dict[str, str] = {
     "audit_serving_tables": AUDIT_SERVING_TABLES,
     "review_speed_winners": REVIEW_SPEED_WINNERS,
     "zone_hour_demand": ZONE_HOUR_DEMAND,
+    "unusual_demand_hours": UNUSUAL_DEMAND_HOURS,
     "trips_under_way": TRIPS_UNDER_WAY,
     "fare_outliers": FARE_OUTLIERS,
     "infer_feed_schema": INFER_FEED_SCHEMA,

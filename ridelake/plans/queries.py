@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import metrics as M
 from ridelake.functions import rules as R
 from ridelake.operators import cleaning as C
-from ridelake.operators import fleet, forecast, history, reports, suspects
+from ridelake.operators import disturbances, fleet, forecast, history, reports, suspects
 from ridelake.operators import lookups as L
 from ridelake.operators import promotion as P
 from ridelake.operators import staging as S
@@ -526,6 +526,11 @@ def forecast_zone_demand(spark: SparkSession, d: str) -> DataFrame:
     return forecast.forecast_zone_demand(reports.zone_hour_demand(_clean(spark, d)))
 
 
+def unusual_demand_hours(spark: SparkSession, d: str) -> DataFrame:
+    """Hours in which a zone had far more or fewer pickups than usual at that hour of the week."""
+    return disturbances.unusual_demand_hours(reports.zone_hour_demand(_clean(spark, d)))
+
+
 def trips_under_way(spark: SparkSession, d: str) -> DataFrame:
     """The most trips under way at once in each hour, per pickup zone and city-wide, to judge the fleet needed."""
     return fleet.trips_under_way(_clean(spark, d))
