@@ -409,6 +409,7 @@ ORACLE_SQL: dict[str, str] = {
     "review_speed_winners": REVIEW_SPEED_WINNERS,
     "zone_hour_demand": ZONE_HOUR_DEMAND,
     "unusual_demand_hours": UNUSUAL_DEMAND_HOURS,
+    "stream_zone_demand": f"SELECT zone_id, hour_start, pickups FROM ({ZONE_HOUR_DEMAND}) z WHERE pickups > 0",
     "trips_under_way": TRIPS_UNDER_WAY,
     "fare_outliers": FARE_OUTLIERS,
     "infer_feed_schema": INFER_FEED_SCHEMA,

@@ -41,7 +41,7 @@ from ridelake.sources import feeds, inference
 from ridelake.sources.lake import Lake, read_segments
 from ridelake.sources.manifest import DEFAULT_MANIFEST, job_settings, read_job_manifest
 from ridelake.sources.tables import read_table, table_path
-from ridelake.streaming import feed_stream, winners_stream
+from ridelake.streaming import demand_stream, feed_stream, winners_stream
 
 # Run time stamped by the job queries.
 QUERY_RUN_TS = dt.datetime(2020, 7, 1, 0, 0, 0)
@@ -586,6 +586,13 @@ def stream_top_tip_trips(spark: SparkSession, d: str) -> DataFrame:
     return _stream_winners(spark, d, "tip")
 
 
+def stream_zone_demand(spark: SparkSession, d: str) -> DataFrame:
+    """Each zone's pickups per hour, kept current from a stream of raw trips and corrected by late ones."""
+    lake = Lake(spark, fresh_work_folder(spark, "demand-stream"), new=True)
+    demand_stream.start_demand(_trip_stream(spark, d), lake, _years(spark, d), f"{lake.root}/_checkpoint").awaitTermination()
+    return demand_stream.current_demand(lake)
+
+
 def replace_corrected_files(spark: SparkSession, d: str) -> DataFrame:
     """Clean trips after landed files were replaced by their corrected redeliveries."""
     lake = J.bootstrap_lake(spark, fresh_work_folder(spark, "corrections"), d, hide_unfinished=False)

@@ -1,37 +1,20 @@
 """Keeping the winning trips of an insight up to date from a stream of raw trips.
 
-Rows may be late by any amount, and a late copy of a trip can replace the kept
-one and so bring back trips that it had beaten. No watermark can therefore
-close a group, and maxima alone are not enough state.
-
-The state is one copy of every trip, stored by pickup date. A micro-batch adds
-only its own trips to it. The winners of the dates it touches are then picked
-anew from their stored copies and replaced, in the same commit. Speed winners
-are per hour, so those of a date are final. Tip winners are per quarter, which
-many dates share: the best trips of each date are stored, and the quarter's
-winners are picked from these.
+Speed winners are per hour, so those of a date are final. Tip winners are per
+quarter, which many dates share: the best trips of each date are stored, and the
+quarter's winners are picked from these.
 """
 
-from collections import Counter
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.functions import metrics as M
-from ridelake.operators.cleaning import clean_trips, dedup_trips, filter_years
 from ridelake.operators.topk import top_per_group
 from ridelake.plans import insights
-from ridelake.schemas import CLEAN_COLUMNS, RAW_SCHEMA
-from ridelake.sources.lake import Change, Lake, read_segments
-from ridelake.streaming.batches import start_batches
-
-# A date stored in more parts than this is rewritten as one.
-MERGE_ABOVE = 20
-
-
-def _copies(raw: DataFrame, years) -> DataFrame:
-    """One copy of each trip of the listed years, with its pickup date."""
-    return dedup_trips(filter_years(raw, years)).withColumn("trip_date", M.trip_date())
+from ridelake.schemas import CLEAN_COLUMNS
+from ridelake.sources.lake import Lake
+from ridelake.streaming.daily_stream import start_daily_results
 
 
 def _day_winners(clean: DataFrame, kind: str) -> DataFrame:
@@ -44,36 +27,10 @@ def _day_winners(clean: DataFrame, kind: str) -> DataFrame:
 def start_winners(trips: DataFrame, lake: Lake, years, kind: str, checkpoint_path: str,
                   processing_time: str | None = None) -> StreamingQuery:
     """Start maintaining the 'speed' or 'tip' winners in ``lake`` from a stream of raw trips."""
-    copies_t, days_t = f"{kind}_stream_trips", f"{kind}_day_winners"
-    years = list(years)
-    if not lake.has_table(copies_t):
-        none = lake.spark.createDataFrame([], RAW_SCHEMA)
-        tables = {copies_t: _copies(none, years), days_t: _day_winners(clean_trips(none, years), kind)}
-        lake.commit({name: Change("replace", [], df.schema) for name, df in tables.items()})
-
-    def fold(batch: DataFrame, progress: dict) -> None:
-        added = lake.write(copies_t, _copies(batch, years), key_column="trip_date")
-        dates = {x["key"] for x in added.segments}
-        if not dates:
-            lake.commit({}, progress)
-            return
-        parts = [x for x in lake.segments(copies_t) if x["key"] in dates] + added.segments
-        crowded = {date for date, n in Counter(x["key"] for x in parts).items() if n > MERGE_ABOVE}
-        if crowded:
-            many = read_segments(lake.spark, [x for x in parts if x["key"] in crowded], added.schema)
-            merged = lake.write(copies_t, _copies(many, years), key_column="trip_date")
-            parts = [x for x in parts if x["key"] not in crowded] + merged.segments
-        clean = clean_trips(read_segments(lake.spark, parts, added.schema), years)
-        winners = lake.write(days_t, _day_winners(clean, kind), key_column="trip_date")
-        lake.commit(
-            {
-                copies_t: Change("replace_keys", parts, keys=sorted(dates)),
-                days_t: Change("replace_keys", winners.segments, keys=sorted(dates)),
-            },
-            progress,
-        )
-
-    return start_batches(trips, lake, f"{kind}_winners_batch", fold, checkpoint_path, processing_time)
+    return start_daily_results(
+        trips, lake, years, f"{kind}_stream_trips", f"{kind}_day_winners", f"{kind}_winners_batch",
+        partial(_day_winners, kind=kind), checkpoint_path, processing_time,
+    )
 
 
 def current_winners(lake: Lake, kind: str) -> DataFrame:

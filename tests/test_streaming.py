@@ -15,7 +15,7 @@ from ridelake.schemas import FEED_LINES_SCHEMA, RAW_WITH_SOURCE_SCHEMA
 from ridelake.sources.lake import Lake
 from ridelake.sources.manifest import job_settings
 from ridelake.sources.tables import read_table, table_path
-from ridelake.streaming import feed_stream, winners_stream
+from ridelake.streaming import daily_stream, demand_stream, feed_stream, winners_stream
 from tests.frames import spark_rows
 
 
@@ -77,7 +77,7 @@ def test_feed_stream_then_batch_landing(spark, data_root, work):
 
 @pytest.mark.parametrize("kind", ["speed", "tip"])
 def test_winners_stream_equals_batch(spark, data_root, work, kind, monkeypatch):
-    monkeypatch.setattr(winners_stream, "MERGE_ABOVE", 2)
+    monkeypatch.setattr(daily_stream, "MERGE_ABOVE", 2)
     d = f"{data_root}/sf0.001"
     os.makedirs(f"{work}/staged")
     parts = _split(table_path(d, "trip_records"), f"{work}/staged", 4, seed=11)
@@ -113,3 +113,22 @@ def test_late_copy_brings_back_a_beaten_trip(spark, work):
         winners_stream.start_winners(trips, lake, [2020], "tip", f"{work}/checkpoint").awaitTermination()
         winners.append([r["DOLocationID"] for r in winners_stream.current_winners(lake, "tip").collect()])
     assert winners == [[2], [3]]
+
+
+def test_late_trips_correct_the_demand(spark, work):
+    """Made-up trips over three runs: new ones, a repeated and a late one, and a copy that makes a counted trip invalid."""
+    start = dt.datetime(2020, 3, 1, 10, 59)
+
+    def trip(hours, zone, passengers=2, fare=10.0):
+        at = start + dt.timedelta(hours=hours)
+        return (1, at, at + dt.timedelta(minutes=20), passengers, 3.0, 1, "N", zone, 9, 1, fare, 0.0, 0.0, 2.0, 0.0, 0.0, 20.0, 0.0, "made-up.csv")
+
+    lake = Lake(spark, f"{work}/lake", new=True)
+    demand = []
+    for rows in ([trip(0, 1), trip(40, 1), trip(40, 2)], [trip(40, 2), trip(-300, 1)], [trip(0, 1, passengers=1, fare=1.0)]):
+        spark.createDataFrame(rows, RAW_WITH_SOURCE_SCHEMA).write.mode("append").parquet(f"{work}/in")
+        trips = spark.readStream.schema(RAW_WITH_SOURCE_SCHEMA).parquet(f"{work}/in")
+        demand_stream.start_demand(trips, lake, [2020], f"{work}/checkpoint").awaitTermination()
+        found = demand_stream.current_demand(lake).collect()
+        demand.append({(r.zone_id, round((r.hour_start - start) / dt.timedelta(hours=1))): r.pickups for r in found})
+    assert demand == [{(1, -1): 1, (1, 39): 1, (2, 39): 1}, {(1, -1): 1, (1, 39): 1, (2, 39): 1, (1, -301): 1}, {(1, 39): 1, (2, 39): 1, (1, -301): 1}]
