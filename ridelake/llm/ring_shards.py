@@ -74,12 +74,12 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, places: int = PLACES_PE
     """Per row: doc_id, size (UTF-8 bytes of the text and 1), text_crc32, shard and slot.
 
     Shards differ by at most one row, and slots run from 0 without a gap. The
-    place on the ring depends on the doc_id alone; rows without an id share one
-    place. Null texts have size 1 and the checksum of no bytes. Equal rows are
+    place on the ring depends on the doc_id alone, or on the text for rows
+    without an id, so that many of these do not share one place. Null texts have size 1 and the checksum of no bytes. Equal rows are
     placed side by side in any order. Other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    hashed: Column = F.xxhash64("doc_id")
+    hashed: Column = F.when(F.col("doc_id").isNull(), F.xxhash64(text)).otherwise(F.xxhash64("doc_id"))
     cell = F.shiftrightunsigned(hashed, 64 - ring_bits).cast("int")
     stretches = ring_stretches(shards, places, ring_bits)
     ring = _table(docs, stretches, "stretch:int,first:int,last:int").select("stretch", F.explode(F.sequence("first", "last")).alias("cell"))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from ridelake.llm import components, decontamination, line_dedup, ring_shards, simhash, url_filter
 from ridelake.llm.worktables import WorkTables
 
@@ -51,9 +53,10 @@ def test_rows_without_ids(spark):
     assert [r.component_id for r in simhash.near_duplicates(docs.where("text is not null")).collect()] == [5, 5]
 
 
-def test_a_new_shard_moves_few_rows(spark):
-    docs = spark.range(20_000).selectExpr("id as doc_id", "'' as text")
-    before, after = (ring_shards.assign_shards(docs, shards=n).select("doc_id", "shard") for n in (8, 9))
-    moved = before.join(after.withColumnRenamed("shard", "new_shard"), "doc_id").where("shard != new_shard")
+@pytest.mark.parametrize("columns,key", [(("id as doc_id", "'' as text"), "doc_id"), (("cast(null as bigint) as doc_id", "cast(id as string) as text"), "text_crc32")])
+def test_a_new_shard_moves_few_rows(spark, columns, key):
+    docs = spark.range(20_000).selectExpr(*columns)
+    before, after = (ring_shards.assign_shards(docs, shards=n).select(key, "shard") for n in (8, 9))
+    moved = before.join(after.withColumnRenamed("shard", "new_shard"), key).where("shard != new_shard")
     # A ninth of the rows must move; dealing them out anew would move eight ninths.
     assert 20_000 // 9 <= moved.count() < 20_000 // 3
