@@ -78,6 +78,21 @@ def duplicate_trip_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def shared_trips_between_files(raw: DataFrame) -> DataFrame:
+    """Per source file and earlier one: how many of its trips the earlier file delivered first, and their share.
+
+    File names sort by month and number, so the first name is the first delivery.
+    A trip counts once for each later file that has it, not once for each pair of
+    files, so trips that every file repeats do not multiply.
+    """
+    by_trip = Window.partitionBy(*KEY_COLUMNS)
+    trips = raw.select(*KEY_COLUMNS, "source_file").distinct().withColumn("first_file", F.min("source_file").over(by_trip))
+    counts = trips.groupBy("source_file", "first_file").agg(F.count("*").alias("shared_trips"))
+    counts = counts.withColumn("file_trips", F.sum("shared_trips").over(Window.partitionBy("source_file")))
+    shared = counts.where(~F.col("source_file").eqNullSafe(F.col("first_file")))
+    return shared.withColumn("share", F.col("shared_trips") / F.col("file_trips"))
+
+
 def late_rows_by_file(raw: DataFrame) -> DataFrame:
     """Per source file: rows before, after and without the month in its name.
 

@@ -219,6 +219,15 @@ SELECT source_file, CAST(sum(rows) AS BIGINT) AS raw_rows, CAST(sum(distinct_row
 FROM trips GROUP BY source_file
 """
 
+SHARED_TRIPS_BETWEEN_FILES = f"""
+WITH trips AS (SELECT DISTINCT {", ".join(KEY)}, source_file FROM trip_records),
+firsts AS (SELECT source_file, min(source_file) OVER (PARTITION BY {", ".join(KEY)}) AS first_file FROM trips),
+files AS (SELECT source_file, count(*) AS file_trips FROM trips GROUP BY ALL)
+SELECT s.source_file, s.first_file, count(*) AS shared_trips, any_value(f.file_trips) AS file_trips, count(*) / any_value(f.file_trips) AS share
+FROM firsts s JOIN files f ON f.source_file IS NOT DISTINCT FROM s.source_file
+WHERE s.source_file IS DISTINCT FROM s.first_file GROUP BY s.source_file, s.first_file
+"""
+
 LATE_ROWS_BY_FILE = """
 WITH f AS (
   SELECT *, TRY_CAST(substr(source_file, strpos(source_file, '_') + 1, 7) || '-01' AS DATE) AS m
@@ -416,6 +425,7 @@ ORACLE_SQL: dict[str, str] = {
     "rejected_trip_reasons": REJECTED_REASONS,
     "validity_by_month": VALIDITY_BY_MONTH,
     "duplicate_trip_report": DUPLICATE_TRIP_REPORT,
+    "shared_trips_between_files": SHARED_TRIPS_BETWEEN_FILES,
     "late_rows_by_file": LATE_ROWS_BY_FILE,
     "pending_tip_rows": "SELECT * FROM tip_staging WHERE processed_status = 'N'",
     "pending_speed_rows": "SELECT * FROM speed_staging WHERE processed_status = 'N'",

@@ -249,6 +249,11 @@ def duplicate_trip_report(spark: SparkSession, d: str) -> DataFrame:
     return reports.duplicate_trip_report(_raw(spark, d))
 
 
+def shared_trips_between_files(spark: SparkSession, d: str) -> DataFrame:
+    """How many trips of each monthly file an earlier file had already delivered, to find overlapping deliveries."""
+    return reports.shared_trips_between_files(_raw(spark, d))
+
+
 def late_rows_by_file(spark: SparkSession, d: str) -> DataFrame:
     return reports.late_rows_by_file(_raw(spark, d))
 

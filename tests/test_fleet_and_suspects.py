@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.operators import fleet, suspects
+from ridelake.operators import fleet, reports, suspects
 from ridelake.plans import pipeline as J
 from ridelake.schemas import FEED_LINES_SCHEMA, RAW_COLUMNS, RAW_WITH_SOURCE_SCHEMA
 from ridelake.sources import csv_folder, feeds, inference
@@ -56,6 +56,18 @@ def test_shifted_repeats(spark):
     assert sorted((str(r.VendorID), str(r.PULocationID), r.first_pickup, r.first_dropoff, r.second_pickup, r.second_dropoff) for r in found) == expected
 
 
+def test_shared_trips_between_files(spark):
+    """Trips in one, two and all three files; repeats within a file and unknown times are no exception."""
+    rows = trips(spark, [(1, NEW_YEAR, 60, 1, 2, 1.0), (1, None, 0, 1, 2, 1.0), (2, NEW_YEAR, 60, 1, 2, 1.0)]).drop("source_file")
+    files = ["f0", "f1", "f2"], ["f1", "f2", "f2", None], ["f2"]
+    delivered = [rows.where(where).withColumn("source_file", F.explode(F.array(*map(F.lit, names))))
+                 for where, names in zip(("VendorID = 1 AND tpep_pickup_datetime IS NOT NULL", "tpep_pickup_datetime IS NULL", "VendorID = 2"), files)]
+    found = reports.shared_trips_between_files(delivered[0].unionByName(delivered[1]).unionByName(delivered[2])).collect()
+    assert {(r.source_file, r.first_file): (r.shared_trips, r.file_trips) for r in found} == {
+        ("f1", "f0"): (1, 2), ("f2", "f0"): (1, 3), ("f2", "f1"): (1, 3), (None, "f1"): (1, 1),
+    }
+
+
 @pytest.mark.parametrize("fares,outliers", [([10.0] * 8 + [21.0], []), ([10.0] * 9 + [20.0, 20.01, 5.0, 4.99], [4.99, 20.01]), ([1.0] * 5 + [4.0] * 5, [1.0] * 5)])
 def test_fare_outliers(spark, fares, outliers):
     found = suspects.fare_outliers(trips(spark, [(1, NEW_YEAR, k, 1, 2, fare) for k, fare in enumerate(fares)]))
