@@ -136,7 +136,9 @@ def _reduced(words: DataFrame, symbols: int) -> DataFrame:
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs of ``words`` (word, n) that differ by exactly one letter put in, left out or replaced: word, near_word, near_n.
 
-    Every pair is given in both directions.
+    Every pair is given in both directions. The neighbours are many times as
+    many as the words, which Spark's estimate of their size does not show; the
+    merge hints keep it from collecting them for a broadcast.
     """
     reduced = _reduced(words, alphabet_size(words.count()))
     letters = F.char_length("word")
@@ -146,11 +148,11 @@ def near_words(words: DataFrame) -> DataFrame:
         return pairs.where(F.levenshtein("word", "near_word", 1) == 1).select("word", "near_word", "near_n")
 
     short = reduced.where(letters <= INLINE_LETTERS).select("word", F.explode("near").alias("own"))
-    found = one_edit(short.join(others.where(F.char_length("near_word") <= INLINE_LETTERS + 1), "own"))
+    found = one_edit(short.hint("merge").join(others.where(F.char_length("near_word") <= INLINE_LETTERS + 1), "own"))
     # A long word has so many neighbours that only its hash goes along; the few that meet a word fetch it again.
     long = reduced.where(letters > INLINE_LETTERS).withColumn("hash", F.xxhash64("word"))
-    met = long.select("hash", F.explode("near").alias("own")).join(others.where(F.char_length("near_word") >= INLINE_LETTERS), "own")
-    return found.unionByName(one_edit(met.join(long.select("hash", "word"), "hash")))
+    met = long.select("hash", F.explode("near").alias("own")).hint("merge").join(others.where(F.char_length("near_word") >= INLINE_LETTERS), "own")
+    return found.unionByName(one_edit(met.join(long.select("hash", "word").hint("merge"), "hash")))
 
 
 def spelling_variants(docs: DataFrame) -> DataFrame:
@@ -166,7 +168,7 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
     words = tables.keep(count_words(docs), "words")
     best = F.min(F.struct((-F.col("near_n")).alias("order"), "near_word")).alias("best")
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best)
-    found = words.join(near, "word", "left")
+    found = words.join(near.hint("merge"), "word", "left")
     has_form = -F.col("best.order") >= FORM_FACTOR * F.col("n")
     found = tables.keep(
         found.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(has_form, F.col("best.near_word")).alias("form"), F.when(has_form, -F.col("best.order")).alias("form_n")),
@@ -176,8 +178,8 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
     roots, turn = found.where("form is not null").select("word", F.col("form").alias("root")), 0
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        ahead = tables.keep(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), f"roots-{turn}")
+        ahead = tables.keep(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), f"roots-{turn}")
         roots, turn = ahead.select("word", "root"), turn + 1
         if ahead.where("moved").isEmpty():
             break
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

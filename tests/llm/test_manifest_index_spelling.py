@@ -88,3 +88,8 @@ def test_spelling_variants(spark):
     assert any(x[1] and x[1] != x[2] for x in expected) and any(x[1] and len(x[0]) > 100 for x in expected)
     assert bag(found) == Counter(expected)
     assert spelling.spelling_variants(spark.createDataFrame([], "doc_id bigint, text string")).isEmpty()
+
+
+def test_neighbours_of_words_are_not_collected_for_a_broadcast(spark):
+    words = spark.createDataFrame([("lantern", 5), ("lanterns", 30), ("k" * 70, 5)], "word string, n bigint")
+    assert "Broadcast" not in spelling.near_words(words)._jdf.queryExecution().executedPlan().toString()
