@@ -1,8 +1,9 @@
 """What lookups were answered in the past, from the values published by then.
 
 Every load that touches a period (a quarter, a year or a day) makes a new version
-of its response. A period's versions travel as one array, sorted by time, and each
-request picks the last one not after it: an as-of join on equal keys only.
+of its response, and each request picks the last one not after it. A year may have
+hundreds of thousands of versions and half of all requests, so requests meet only the
+versions of their own hour, and one version carried over from the hours before.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,13 +34,12 @@ def _period(kind: str, *numbers) -> Column:
 
 
 def response_versions(tip_summary: DataFrame, speed_summary: DataFrame, tip_staging: DataFrame, speed_staging: DataFrame) -> DataFrame:
-    """Per ``period`` that was ever published: ``versions`` of its response, each from ``at`` on, in order of time."""
+    """Each ``response`` that a ``period`` ever had, with the time ``at`` from which it held."""
     tip_periods = F.array(_period("quarter", "trip_year", "trip_quarter"), _period("year", "trip_year"))
     day = F.array(_period("day", "trip_year", "trip_month", "trip_day_of_month"))
     tips = _states(_published(tip_summary, tip_staging, "max_tip_pctg", tip_periods, "trip_quarter"))
     speeds = _states(_published(speed_summary, speed_staging, "max_trip_speed", day, "trip_hour_of_day"))
-    versions = L.tip_documents(tips, "period", "at").unionByName(L.speed_documents(speeds, "period", "at"))
-    return versions.groupBy("period").agg(F.sort_array(F.collect_list(F.struct("at", "response"))).alias("versions"))
+    return L.tip_documents(tips, "period", "at").unionByName(L.speed_documents(speeds, "period", "at"))
 
 
 def replay_lookups(requests: DataFrame, versions: DataFrame) -> DataFrame:
@@ -50,10 +50,28 @@ def replay_lookups(requests: DataFrame, versions: DataFrame) -> DataFrame:
         .when(F.col("ty_year").isNotNull(), _period("year", "ty_year"))
         .when(F.col("sd_year").isNotNull(), _period("day", "sd_year", "sd_month", "sd_day"))
     )
-    asked = usable.select("request_id", "requested_at", period.alias("period")).join(versions, "period", "left")
-    by_then = F.filter("versions", lambda version: version["at"] <= F.col("requested_at"))
-    asked = asked.withColumns({"response": F.try_element_at(by_then, F.lit(-1))["response"], "latest": F.try_element_at("versions", F.lit(-1))["response"]})
-    return asked.select(
+    asked = usable.select("request_id", F.col("requested_at").alias("at"), period.alias("period"))
+    unusable = asked.where("period IS NULL").select("request_id", F.lit(None).cast("string").alias("response"), F.lit(None).cast("string").alias("latest"))
+
+    events = asked.where("period IS NOT NULL").withColumns({"asked": F.lit(True), "version": F.lit(None).cast("string")}).unionByName(
+        versions.select(F.lit(None).cast("bigint").alias("request_id"), "at", "period", F.lit(False).alias("asked"), F.col("response").alias("version"))
+    ).withColumn("hour", F.date_trunc("hour", "at"))
+    # Versions published at the very time of a request count, as rows of equal time are in the window together.
+    in_hour = Window.partitionBy("period", "hour").orderBy("at")
+    so_far = F.when(F.col("at").isNotNull(), F.last("version", ignorenulls=True).over(in_hour))
+    answered = events.withColumn("so_far", so_far).where("asked").select("request_id", "period", "hour", "so_far")
+
+    hours = events.groupBy("period", "hour").agg(F.max(F.when(~F.col("asked"), F.struct("at", "version")))["version"].alias("version"))
+    by_hour = Window.partitionBy("period").orderBy("hour")
+    before, ever = by_hour.rowsBetween(Window.unboundedPreceding, -1), by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    dated = F.when(F.col("hour").isNotNull(), F.col("version"))
+    hours = hours.select(
+        F.col("period").alias("p"), F.col("hour").alias("h"),
+        F.last(dated, ignorenulls=True).over(before).alias("carried"), F.last("version", ignorenulls=True).over(ever).alias("latest"),
+    )
+    met = answered.join(hours, (F.col("period") == F.col("p")) & F.col("hour").eqNullSafe(F.col("h")))
+    found = met.select("request_id", F.coalesce("so_far", "carried").alias("response"), "latest").unionByName(unusable)
+    return found.select(
         "request_id", F.when(F.col("response").isNull(), 1).otherwise(0).alias("status"), "response",
         (~F.col("response").eqNullSafe(F.col("latest"))).alias("changed"),
     )

@@ -73,3 +73,18 @@ def test_replayed_lookups_equal_lookups_at_that_time(spark, data_root, folder):
         versions = history.response_versions(*(tables[n] for n in ("tip_summary", "speed_summary", "tip_staging", "speed_staging")))
         replayed = {r.request_id: (r.status, r.response, r.changed) for r in history.replay_lookups(moved, versions).collect()}
         assert replayed == {k: (*then[k], then[k] != now[k]) for k in then}
+
+
+def test_replayed_lookups_of_one_year_are_spread_over_tasks(spark, data_root):
+    asked = spark.read.parquet(f"{data_root}/sf0.01/lookup_requests.parquet").where("kind = 'tip' AND trip_year = '2020' AND trip_quarter IS NULL")
+    of_year = {r.request_id for r in asked.select("request_id").collect()}
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        found = Q.replay_lookups(spark, f"{data_root}/sf0.01").select("request_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len({r.task for r in found if r.request_id in of_year}) > 3
