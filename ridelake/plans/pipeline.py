@@ -10,6 +10,7 @@ a rerun after a stop skips the steps that already committed.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -307,8 +308,10 @@ def compact_raw_trips(lake: Lake, files: int = 6) -> None:
     compacted = []
     for key in sorted({x.get("key", "") for x in segments}):
         old = read_segments(lake.spark, [x for x in segments if x.get("key", "") == key], lake.schema(RAW))
-        written = lake.write(RAW, lay_in_files(old, ["tpep_pickup_datetime", "PULocationID"], files))
-        compacted += [x | ({"key": key} if key else {}) for x in written.segments]
+        parts = lay_in_files(old, ["tpep_pickup_datetime", "PULocationID"], files)
+        with ThreadPoolExecutor(files) as pool:
+            written = list(pool.map(lambda part: lake.write(RAW, part), parts))
+        compacted += [x | ({"key": key} if key else {}) for change in written for x in change.segments]
     meta = {"clean_raw_segments": sorted(x["path"] for x in compacted)} if lake.has_table(KEPT) else {}
     lake.commit({RAW: Change("replace", compacted + waiting)}, meta)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators import fleet, reports, suspects
+from ridelake.operators.compaction import lay_in_files
 from ridelake.plans import pipeline as J
 from ridelake.schemas import FEED_LINES_SCHEMA, RAW_COLUMNS, RAW_WITH_SOURCE_SCHEMA
 from ridelake.sources import csv_folder, feeds, inference
@@ -113,6 +114,14 @@ def test_compaction_splits_equal_rows(spark, tmp_path):
     assert len(sizes) == 3 and max(sizes) < 6000
 
 
+def test_compacted_files_are_joined_from_sorted_pieces(spark, tmp_path):
+    spark.range(9000, numPartitions=1).write.parquet(str(tmp_path / "rows"))
+    parts = lay_in_files(spark.read.parquet(str(tmp_path / "rows")), ["id"], 3)
+    assert not any("Sort" in part._jdf.queryExecution().executedPlan().toString() for part in parts)
+    ids = [[r.id for r in part.collect()] for part in parts]
+    assert len(ids) == 3 and sum(ids, []) == list(range(9000)) and max(map(len, ids)) < 6000
+
+
 def _lines(spark, values, column):
     """Feed lines that hold ``values`` in one column and nothing in the others."""
     place = RAW_COLUMNS.index(column)
