@@ -83,8 +83,10 @@ class Lake:
         return f"{self.root}/_commits"
 
     def refresh(self) -> LakeState:
-        """Read the latest finished commit record, and only that one."""
+        """Read the latest finished commit record, and only that one, unless it is the one last seen."""
         latest = self._latest_finished()
+        if latest is not None and self._state is not None and int(latest) == self._state.commit:
+            return self._state
         if latest is not None:
             r = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits_path}/{latest}").first()
             self._state = LakeState(r["commit"], json.loads(r["tables"]), json.loads(r["meta"]))

@@ -39,6 +39,8 @@ def start_feed_ingest(lines: DataFrame, lake: Lake, settings: JobSettings, check
         # A stream started anew, with another checkpoint, may deliver lines a second time.
         if any(key.startswith(PROGRESS) and key not in progress for key in lake.state.meta):
             waiting = J.without_streamed_lines(lake, waiting)
+        # Parsing costs far more than moving lines, and a file may come as one piece that a single task reads.
+        waiting = waiting.repartition(lake.spark.sparkContext.defaultParallelism, "file_name", "line_number")
         lake.commit(J.write_landing(lake, feeds.parse_feed_lines(waiting), J.STREAMED), progress)
 
     return start_batches(lines, lake, PROGRESS, land, checkpoint_path, processing_time)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ridelake.operators import cleaning as C
-from ridelake.plans import insights
+from ridelake.plans import insights, queries
 from ridelake.plans import pipeline as J
 from ridelake.schemas import FEED_LINES_SCHEMA, RAW_WITH_SOURCE_SCHEMA
 from ridelake.sources.lake import Lake
@@ -132,3 +132,7 @@ def test_late_trips_correct_the_demand(spark, work):
         found = demand_stream.current_demand(lake).collect()
         demand.append({(r.zone_id, round((r.hour_start - start) / dt.timedelta(hours=1))): r.pickups for r in found})
     assert demand == [{(1, -1): 1, (1, 39): 1, (2, 39): 1}, {(1, -1): 1, (1, 39): 1, (2, 39): 1, (1, -301): 1}, {(1, 39): 1, (2, 39): 1, (1, -301): 1}]
+
+
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark, data_root):
+    assert len(queries.stream_feed_ingest(spark, f"{data_root}/sf0.001").inputFiles()) > 1
